@@ -38,24 +38,30 @@ ALL = ("products", "orders", "order_items")
 
 def load_all(spark: SparkSession, folder: str, lake: Lakehouse,
              datasets: tuple[str, ...] = ALL) -> dict[str, Replay]:
-    """Load every raw version of ``datasets`` from ``folder`` into ``lake``.
+    """Load every raw version of ``datasets`` from ``folder`` into ``lake``."""
+    t = Tables(spark, folder)
+    return load_feeds(t.raw_all(), t.stored_all(), lake, datasets)
+
+
+def load_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], lake: Lakehouse,
+               datasets: tuple[str, ...] = ALL) -> dict[str, Replay]:
+    """Load every version of the raw feeds onto the stored tables, into ``lake``.
 
     Tagged rows are checkpointed once per dataset into the shared checkpoint
     folder; rejects, counts and the curated table are all read from that copy,
     and items are judged against the checkpointed parents.
     """
-    t = Tables(spark, folder)
     needed = set(datasets) | ({"orders", "products"} if "order_items" in datasets else set())
     done: dict[str, Replay] = {}
     for name in ("products", "orders"):
         if name in needed:
             ds = DATASETS[name]
-            rows = replay(ds, t.raw(name), t.stored(name)).rows.checkpoint(eager=True)
-            done[name] = Replay(ds, rows, t.stored(name))
+            rows = replay(ds, raw[name], stored.get(name)).rows.checkpoint(eager=True)
+            done[name] = Replay(ds, rows, stored.get(name))
     if "order_items" in needed:
         parents = {"orders": done["orders"].parent_index(),
                    "products": done["products"].parent_index()}
-        rows = replay(ORDER_ITEMS, t.raw("order_items"), None, parents).rows.checkpoint(eager=True)
+        rows = replay(ORDER_ITEMS, raw["order_items"], None, parents).rows.checkpoint(eager=True)
         done["order_items"] = Replay(ORDER_ITEMS, rows, None)
     for name in datasets:
         state = done[name]

@@ -69,3 +69,238 @@ def products_per_department_of(products: DataFrame) -> DataFrame:
 
 def products_per_department(spark: SparkSession, folder: str) -> DataFrame:
     return products_per_department_of(replays(spark, folder).products.curated)
+
+
+# --- shoppers and calendar -------------------------------------------------------------
+
+def shopper_summary_of(orders: DataFrame) -> DataFrame:
+    """Per shopper: orders, exact spend, first and last order time."""
+    return orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("total_amount")).alias("spend"),
+        F.min("order_timestamp").alias("first_order"), F.max("order_timestamp").alias("last_order"))
+
+
+def hourly_order_profile_of(orders: DataFrame) -> DataFrame:
+    """Orders by weekday (1 = Monday .. 7 = Sunday) and UTC hour."""
+    return (orders.groupBy((F.weekday("order_timestamp") + 1).cast("int").alias("weekday"),
+                           F.hour("order_timestamp").cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def new_vs_returning_shoppers_of(orders: DataFrame) -> DataFrame:
+    """Per day: shoppers on their first day, and shoppers who ordered on an earlier day."""
+    days = orders.select("date", "user_id").distinct()
+    first = orders.groupBy("user_id").agg(F.min("date").alias("_first"))
+    return (days.join(first, "user_id")
+            .groupBy("date")
+            .agg(F.count_if(F.col("date") == F.col("_first")).alias("new_shoppers"),
+                 F.count_if(F.col("date") > F.col("_first")).alias("returning_shoppers")))
+
+
+def weekly_cohort_retention_of(orders: DataFrame) -> DataFrame:
+    """Share of each first-order week's shoppers active in each later week (Monday weeks)."""
+    weeks = orders.select("user_id", F.date_trunc("week", "date").cast("date").alias("week")).distinct()
+    cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    active = (weeks.join(cohort, "user_id")
+              .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
+              .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active")))
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(sizes, "cohort_week")
+            .select("cohort_week", "week_offset", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def order_amount_outliers_of(orders: DataFrame) -> DataFrame:
+    """Orders above their day's nearest-rank 99th percentile (NaN amounts ignored).
+
+    Exact, without sorting whole days: an approximate 97th percentile (rank
+    error at most n/10000) bounds the day's top rows from below, so only those
+    rows are ranked, offset by the exact count of rows beneath the bound.
+    """
+    amounts = orders.filter(~F.isnan("total_amount")).select("order_id", "date", "total_amount")
+    stats = amounts.groupBy("date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("total_amount", 0.97, 10000).alias("_floor"))
+    stats = stats.withColumn("_k", F.expr("(99 * _n + 99) div 100"))
+    marked = amounts.join(stats, "date")
+    below = (marked.filter(F.col("total_amount") < F.col("_floor"))
+             .groupBy("date").agg(F.count(F.lit(1)).alias("_below")))
+    top = marked.filter(F.col("total_amount") >= F.col("_floor")).join(below, "date", "left")
+    rank = F.row_number().over(Window.partitionBy("date").orderBy("total_amount"))
+    p99 = (top.withColumn("_pos", F.coalesce(F.col("_below"), F.lit(0)) + rank)
+           .filter(F.col("_pos") == F.col("_k"))
+           .select("date", F.col("total_amount").alias("p99")))
+    return (amounts.join(p99, "date").filter(F.col("total_amount") > F.col("p99"))
+            .select("order_id", "date", "total_amount", "p99"))
+
+
+def top_shoppers_daily_of(orders: DataFrame, top: int = 3) -> DataFrame:
+    """Per day, the shoppers with the ``top`` highest exact spends, ties sharing a rank."""
+    spend = (orders.filter(~F.isnan("total_amount"))
+             .groupBy("date", "user_id")
+             .agg(F.sum(F.col("total_amount").cast(MONEY)).cast("double").alias("spend")))
+    rank = F.dense_rank().over(Window.partitionBy("date").orderBy(F.desc("spend")))
+    return (spend.withColumn("spend_rank", rank.cast("int"))
+            .filter(F.col("spend_rank") <= top))
+
+
+def shopper_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return shopper_summary_of(replays(spark, folder).orders.curated)
+
+
+def hourly_order_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_order_profile_of(replays(spark, folder).orders.curated)
+
+
+def new_vs_returning_shoppers(spark: SparkSession, folder: str) -> DataFrame:
+    return new_vs_returning_shoppers_of(replays(spark, folder).orders.curated)
+
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_cohort_retention_of(replays(spark, folder).orders.curated)
+
+
+def order_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return order_amount_outliers_of(replays(spark, folder).orders.curated)
+
+
+def top_shoppers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return top_shoppers_daily_of(replays(spark, folder).orders.curated)
+
+
+# --- items ---------------------------------------------------------------------------------
+
+def enriched_order_items_of(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One wide row per item: its order's shopper and amount, its product's names."""
+    o = orders.select("order_id", F.col("user_id").alias("order_user_id"), "total_amount")
+    p = products.select("product_id", "department", "product_name")
+    return (items.join(o, "order_id", "left").join(p, "product_id", "left")
+            .select("id", "order_id", "product_id", "add_to_cart_order", "reordered", "date",
+                    "order_user_id", "total_amount", "department", "product_name"))
+
+
+def department_daily_items_of(enriched: DataFrame) -> DataFrame:
+    return (enriched.groupBy("date", "department")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.count_if(F.col("reordered") == 1).alias("reordered_items")))
+
+
+def top_products_of(items: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` products by item count, ties by product id; names from the catalogue."""
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("items"))
+    leaders = counts.orderBy(F.desc("items"), F.asc("product_id")).limit(top)
+    ranked = leaders.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("items"), F.asc("product_id"))).cast("int"))
+    names = products.select("product_id", "product_name")
+    return (ranked.join(names, "product_id", "left")
+            .select("rank", "product_id", "product_name", "items").orderBy("rank"))
+
+
+def reorder_rate_by_product_of(items: DataFrame, min_items: int = 50) -> DataFrame:
+    return (items.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("items"), F.avg("reordered").alias("reorder_rate"))
+            .filter(F.col("items") >= min_items))
+
+
+def basket_size_distribution_of(items: DataFrame) -> DataFrame:
+    return (items.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size"))
+            .groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders")))
+
+
+def orders_without_items_of(orders: DataFrame, loaded_order_ids: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders among ``loaded_order_ids`` with no item row carrying their id."""
+    return (orders.join(loaded_order_ids.select("order_id").distinct(), "order_id", "left_semi")
+            .join(items.select("order_id"), "order_id", "left_anti")
+            .select("order_id", "date", "user_id"))
+
+
+def enriched_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    r = replays(spark, folder)
+    return enriched_order_items_of(r.order_items.curated, r.orders.curated, r.products.curated)
+
+
+def department_daily_items(spark: SparkSession, folder: str) -> DataFrame:
+    return department_daily_items_of(enriched_order_items(spark, folder))
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    r = replays(spark, folder)
+    return top_products_of(r.order_items.curated, r.products.curated)
+
+
+def reorder_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return reorder_rate_by_product_of(replays(spark, folder).order_items.curated)
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return basket_size_distribution_of(replays(spark, folder).order_items.curated)
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    r = replays(spark, folder)
+    return orders_without_items_of(r.orders.curated, r.orders.valid, r.order_items.curated)
+
+
+# --- approximate summaries -------------------------------------------------------------------
+
+def approx_distinct_shoppers_daily_of(raw_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct shoppers per valid date text, estimated with HyperLogLog++."""
+    from quaylake.functions.rules import parse_date
+    return (raw_orders.filter(F.col("user_id").isNotNull())
+            .withColumn("_d", parse_date(F.col("date"))).filter(F.col("_d").isNotNull())
+            .groupBy(F.col("_d").alias("date"))
+            .agg(F.approx_count_distinct("user_id", rsd).alias("shoppers")))
+
+
+def approx_amount_quantiles_of(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per day, median and 95th percentile with rank error at most n/accuracy."""
+    q = F.percentile_approx("total_amount", [0.5, 0.95], accuracy)
+    return (orders.filter(~F.isnan("total_amount")).groupBy("date").agg(q.alias("_q"))
+            .select("date", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def heavy_products_of(raw_items: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of the item rows with a product id.
+
+    One scan: a partial hash aggregate per task, one shuffle of per-product
+    counts, and the row total as a scalar subquery over the same scan.
+    Counts are exact, so every reported ``est_rows`` meets any error bound.
+    """
+    rows = raw_items.filter(F.col("product_id").isNotNull())
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return (rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows"))
+            .filter(F.col("est_rows") >= F.lit(share) * total))
+
+
+def approx_distinct_shoppers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from quaylake.sources.tables import Tables
+    return approx_distinct_shoppers_daily_of(Tables(spark, folder).raw("orders"))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_amount_quantiles_of(replays(spark, folder).orders.curated)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    from quaylake.sources.tables import Tables
+    return heavy_products_of(Tables(spark, folder).raw("order_items"))
+
+
+# --- review sample ---------------------------------------------------------------------------
+
+def review_sample_of(rejects: DataFrame, per_reason: int = 20, seed: int = 42) -> DataFrame:
+    """Up to ``per_reason`` rejects per reason text, pseudo-random but reproducible.
+
+    Rows are ranked by a seeded hash of their content; the rank filter lets
+    Spark keep only the first rows of each reason in every task before the
+    shuffle, so a reason holding most rejects costs no more than a small one.
+    """
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in rejects.columns])
+    order = [key] + [F.col(c).asc_nulls_last() for c in rejects.columns]
+    rank = F.row_number().over(Window.partitionBy("reject_reasons").orderBy(*order))
+    return (rejects.withColumn("_rank", rank).filter(F.col("_rank") <= per_reason)
+            .select("reject_reasons", "order_id", "source_file", "order_timestamp", "total_amount"))
+
+
+def reject_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return review_sample_of(replays(spark, folder).orders.rejects)

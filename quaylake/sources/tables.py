@@ -10,6 +10,8 @@ uploaded CSV files and ``upload_events`` the landing bucket's notifications.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from quaylake.session import prepare_session
 
@@ -24,7 +26,8 @@ class Tables:
         self.folder = folder.rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """Read a table; zone-less timestamps become UTC ``timestamp`` values."""
+        return as_utc_timestamps(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
 
     def raw(self, dataset: str) -> DataFrame:
         return self.read(f"raw_{dataset}")
@@ -39,3 +42,16 @@ class Tables:
 
     def stored_all(self) -> dict[str, DataFrame | None]:
         return {d: self.stored(d) for d in ("products", "orders", "order_items")}
+
+
+def as_utc_timestamps(df: DataFrame) -> DataFrame:
+    """Cast ``timestamp_ntz`` columns to ``timestamp``, reading wall-clock values as UTC.
+
+    Times are UTC throughout; one timestamp type keeps parsed text, stored
+    values and file times comparable.  The session zone must be UTC
+    (``prepare_session`` sets it).
+    """
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(*[F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
+                       else F.col(f.name) for f in df.schema.fields])
