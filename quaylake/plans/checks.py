@@ -14,8 +14,53 @@ from quaylake.datasets import ORDER_ITEMS, ORDERS, PRODUCTS, VERSION_COLUMNS, Da
 from quaylake.operators.dedupe import keep_first
 from quaylake.operators.integrity import first_missing, matched, orphans, parent_keys, union_keys, with_presence
 from quaylake.operators.validate import split_valid_rejected
+from quaylake.plans.rules_sql import (
+    ITEM_REASONS,
+    ORDER_REASONS,
+    PRODUCT_REASONS,
+    date_of,
+    timestamp_of,
+)
 from quaylake.sources.tables import Tables
 
+# DuckDB statements of the same results, over views named like the tables.
+REJECTED_PRODUCT_ROWS_SQL = (f"SELECT * FROM (SELECT *, {PRODUCT_REASONS} AS reject_reasons FROM raw_products) "
+                             "WHERE reject_reasons IS NOT NULL")
+REJECTED_ORDER_ROWS_SQL = (f"SELECT * FROM (SELECT *, {ORDER_REASONS} AS reject_reasons FROM raw_orders) "
+                           "WHERE reject_reasons IS NOT NULL")
+REJECTED_ITEM_ROWS_SQL = (f"SELECT * FROM (SELECT *, {ITEM_REASONS} AS reject_reasons FROM raw_order_items) "
+                          "WHERE reject_reasons IS NOT NULL")
+LATEST_ORDER_PER_KEY_SQL = (
+    "SELECT * FROM raw_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "
+    "order_timestamp DESC NULLS LAST, order_num ASC NULLS LAST, user_id ASC NULLS LAST, "
+    "total_amount ASC NULLS LAST, date ASC NULLS LAST, source_file ASC NULLS LAST, file_time ASC NULLS LAST) = 1")
+FIRST_PRODUCT_PER_KEY_SQL = (
+    "SELECT * FROM raw_products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY "
+    "department_id ASC NULLS LAST, department ASC NULLS LAST, product_name ASC NULLS LAST, "
+    "source_file ASC NULLS LAST, file_time ASC NULLS LAST) = 1")
+DUPLICATE_ITEM_LOSERS_SQL = (
+    "SELECT * EXCLUDE (_rn), 'duplicate:id' AS reject_reasons FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY id ORDER BY order_timestamp DESC NULLS LAST, order_id ASC NULLS LAST, user_id ASC NULLS LAST, "
+    "days_since_prior_order ASC NULLS LAST, product_id ASC NULLS LAST, add_to_cart_order ASC NULLS LAST, "
+    "reordered ASC NULLS LAST, date ASC NULLS LAST, source_file ASC NULLS LAST, file_time ASC NULLS LAST) AS _rn "
+    "FROM raw_order_items) WHERE _rn > 1")
+_KNOWN_ORDERS = ("SELECT order_id FROM stored_orders WHERE order_id IS NOT NULL "
+                 "UNION SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL")
+_KNOWN_PRODUCTS = ("SELECT product_id FROM stored_products WHERE product_id IS NOT NULL "
+                   "UNION SELECT product_id FROM raw_products WHERE product_id IS NOT NULL")
+ITEMS_WITHOUT_KNOWN_ORDER_SQL = (
+    "SELECT id, order_id, product_id, source_file, file_time, 'unknown_order_id' AS reject_reasons "
+    f"FROM raw_order_items WHERE order_id IS NOT NULL AND order_id NOT IN ({_KNOWN_ORDERS})")
+ITEMS_WITH_KNOWN_ORDER_SQL = f"SELECT * FROM raw_order_items WHERE order_id IN ({_KNOWN_ORDERS})"
+ITEM_FIRST_MISSING_PARENT_SQL = (
+    "SELECT id, order_id, product_id, source_file, file_time, CASE "
+    f"WHEN order_id NOT IN ({_KNOWN_ORDERS}) THEN 'unknown_order_id' "
+    f"WHEN product_id NOT IN ({_KNOWN_PRODUCTS}) THEN 'unknown_product_id' ELSE 'ok' END AS parent_status "
+    "FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL")
+VALID_ORDER_ROWS_TYPED_SQL = (
+    f"SELECT order_num, order_id, user_id, {timestamp_of('order_timestamp')} AS order_timestamp, total_amount, "
+    f"{date_of('date')} AS date, source_file, file_time FROM raw_orders WHERE {ORDER_REASONS} IS NULL")
+
 
 def _rejected(ds: Dataset, raw: DataFrame) -> DataFrame:
     _, rejected = split_valid_rejected(raw, ds.rules)

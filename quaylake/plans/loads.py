@@ -27,12 +27,68 @@ from quaylake.plans.replay import (
     replay,
     replay_all,
 )
+from quaylake.plans.rules_sql import (
+    ITEM_ORDER,
+    ITEM_REASONS,
+    ORDER_ORDER,
+    ORDER_REASONS,
+    PRODUCT_ORDER,
+    PRODUCT_REASONS,
+    date_of,
+    tagged_versions,
+    timestamp_of,
+)
 from quaylake.session import new_run_dir
 from quaylake.sources.store import Lakehouse
 from quaylake.sources.tables import Tables
 
 ALL = ("products", "orders", "order_items")
 
+# DuckDB statements of the load results, over views named like the tables:
+# tag every raw row per version, keep each key's latest valid winner, and
+# keep stored rows no version replaced.  Items see parents as of arrival.
+_TAGGED_PRODUCTS = tagged_versions("raw_products", "product_id", PRODUCT_ORDER, PRODUCT_REASONS)
+_TAGGED_ORDERS = tagged_versions("raw_orders", "order_id", ORDER_ORDER, ORDER_REASONS)
+_TAGGED_ITEM_ROWS = tagged_versions("raw_order_items", "id", ITEM_ORDER, ITEM_REASONS)
+PRODUCT_REJECTS_SQL = f"SELECT * FROM ({_TAGGED_PRODUCTS}) WHERE reject_reasons IS NOT NULL"
+ORDER_REJECTS_SQL = f"SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NOT NULL"
+CURATED_PRODUCTS_SQL = (
+    f"WITH w AS (SELECT * FROM ({_TAGGED_PRODUCTS}) WHERE reject_reasons IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_time DESC, source_file DESC) = 1) "
+    "SELECT product_id, department_id, department, product_name FROM w UNION ALL "
+    "SELECT product_id, department_id, department, product_name FROM stored_products "
+    "WHERE product_id NOT IN (SELECT product_id FROM w)")
+CURATED_ORDERS_SQL = (
+    f"WITH w AS (SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_time DESC, source_file DESC) = 1) "
+    f"SELECT order_num, order_id, user_id, {timestamp_of('order_timestamp')} AS order_timestamp, total_amount, "
+    f"{date_of('date')} AS date FROM w UNION ALL "
+    "SELECT order_num, order_id, user_id, CAST(order_timestamp AS TIMESTAMP), total_amount, date FROM stored_orders "
+    "WHERE order_id NOT IN (SELECT order_id FROM w)")
+_VALID_ORDER_WINNERS = f"SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NULL"
+_VALID_PRODUCT_WINNERS = f"SELECT * FROM ({_TAGGED_PRODUCTS}) WHERE reject_reasons IS NULL"
+_PARENTS_AT_ARRIVAL = (
+    f"ti AS ({_TAGGED_ITEM_ROWS}), "
+    "tagged AS (SELECT ti.* REPLACE (CASE WHEN ti.reject_reasons IS NOT NULL THEN ti.reject_reasons "
+    f"WHEN NOT (ti.order_id IN (SELECT order_id FROM stored_orders) OR EXISTS (SELECT 1 FROM ({_VALID_ORDER_WINNERS}) o "
+    "WHERE o.order_id = ti.order_id AND (o.file_time < ti.file_time OR (o.file_time = ti.file_time "
+    "AND o.source_file < ti.source_file)))) THEN 'unknown_order_id' "
+    "WHEN NOT (ti.product_id IN (SELECT product_id FROM stored_products) OR EXISTS (SELECT 1 FROM "
+    f"({_VALID_PRODUCT_WINNERS}) p "
+    "WHERE p.product_id = ti.product_id AND (p.file_time < ti.file_time OR (p.file_time = ti.file_time "
+    "AND p.source_file < ti.source_file)))) THEN 'unknown_product_id' END AS reject_reasons) FROM ti)")
+ORDER_ITEM_REJECTS_SQL = f"WITH {_PARENTS_AT_ARRIVAL} SELECT * FROM tagged WHERE reject_reasons IS NOT NULL"
+CURATED_ORDER_ITEMS_SQL = (
+    f"WITH {_PARENTS_AT_ARRIVAL} SELECT id, order_id, user_id, days_since_prior_order, product_id, "
+    f"add_to_cart_order, reordered, {timestamp_of('order_timestamp')} AS order_timestamp, {date_of('date')} AS date "
+    "FROM tagged WHERE reject_reasons IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_time DESC, source_file DESC) = 1")
+STORED_ORDER_KEYS_SQL = "SELECT DISTINCT order_id FROM stored_orders WHERE order_id IS NOT NULL"
+MULTI_MATCHED_STORED_ORDERS_SQL = (
+    "SELECT order_id, count(*) AS source_rows, count(DISTINCT source_file) AS source_files "
+    f"FROM raw_orders WHERE {ORDER_REASONS} IS NULL AND order_id IN (SELECT order_id FROM stored_orders) "
+    "GROUP BY order_id HAVING count(*) >= 2")
+
 
 # --- running the load ------------------------------------------------------------
 

@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 from quaylake.functions.money import MONEY, exact_sum
 from quaylake.plans.curated import replays
+from quaylake.plans.loads import CURATED_ORDERS_SQL, CURATED_PRODUCTS_SQL
+
+# DuckDB statements of the revenue and catalogue reports over the curated tables.
+REVENUE_BY_DAY_SQL = (
+    f"SELECT date, count(*) AS orders, CASE WHEN count(*) FILTER (WHERE isnan(total_amount)) > 0 "
+    "THEN CAST('NaN' AS DOUBLE) ELSE CAST(sum(CASE WHEN NOT isnan(total_amount) "
+    "THEN CAST(total_amount AS DECIMAL(38,2)) END) AS DOUBLE) END AS revenue "
+    f"FROM ({CURATED_ORDERS_SQL}) GROUP BY date ORDER BY date")
+PRODUCTS_BY_DEPARTMENT_SQL = (
+    f"SELECT department, count(*) AS n FROM ({CURATED_PRODUCTS_SQL}) GROUP BY department "
+    "ORDER BY n DESC, department ASC")
 
 
 # --- revenue -----------------------------------------------------------------
