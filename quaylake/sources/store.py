@@ -42,6 +42,18 @@ def _sql_literal(value) -> str:
     return str(value)
 
 
+def _balanced(df: DataFrame, parts) -> DataFrame:
+    """Cluster rows by partition values before a partitioned write.
+
+    A ``rebalance`` lets adaptive execution split a partition value holding a
+    large share of the rows over several tasks (and files), instead of one
+    task writing it all as ``repartition`` would.
+    """
+    if not parts:
+        return df.hint("rebalance")
+    return df.hint("rebalance", *parts)
+
+
 class Lakehouse:
     """Curated and quarantine tables of the three datasets under ``root``."""
 
@@ -93,9 +105,7 @@ class Lakehouse:
     def replace(self, ds: Dataset, df: DataFrame) -> None:
         """Write ``df`` as the whole table (first load, or a full rebuild)."""
         rows = df.select(*ds.columns)
-        writer = rows
-        if ds.partition_by:
-            writer = rows.repartition(*ds.partition_by)
+        writer = _balanced(rows, ds.partition_by)
         w = writer.write.mode("overwrite")
         if ds.partition_by:
             w = w.partitionBy(*ds.partition_by)
@@ -131,7 +141,7 @@ class Lakehouse:
         merged = merge_by_key(before, src, key)
         staged = self._stage(merged)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        staged.select(*cols).repartition(*parts).write.mode("overwrite").insertInto(self.table_name(ds))
+        _balanced(staged.select(*cols), parts).write.mode("overwrite").insertInto(self.table_name(ds))
         # Touched partitions absent from the merge result are now empty.
         emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
         self._drop_partitions(ds, emptied)
@@ -167,7 +177,7 @@ class Lakehouse:
         if count == 0:
             return 0
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (tagged.repartition(BATCH_ID).write.mode("overwrite").partitionBy(BATCH_ID)
+        (_balanced(tagged, (BATCH_ID,)).write.mode("overwrite").partitionBy(BATCH_ID)
          .parquet(self.quarantine_path(ds)))
         return count
 
