@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.datasets import Dataset
-from quaylake.operators.merge import merge_by_key
 
 BATCH_ID = "_batch_id"
 
@@ -112,12 +111,13 @@ class Lakehouse:
         w.parquet(self.curated_path(ds))
         self.register(ds)
 
-    def upsert(self, ds: Dataset, source: DataFrame) -> None:
+    def upsert(self, ds: Dataset, source: DataFrame, delete_keys: DataFrame | None = None) -> None:
         """Merge ``source`` (unique keys, typed) into the table by key.
 
-        Replaces matched rows whole, inserts new keys, deletes nothing.  Only
-        partitions that gain, lose or change rows are rewritten, and a
-        partition left empty is removed.
+        Replaces matched rows whole and inserts new keys.  Rows whose key is
+        in ``delete_keys`` and not in ``source`` are removed; nothing else is
+        deleted.  Only partitions that gain, lose or change rows are
+        rewritten, and a partition left empty is removed.
         """
         if not self.exists(ds):
             self.replace(ds, source)
@@ -126,19 +126,22 @@ class Lakehouse:
         cols = ds.columns
         target = self.table(ds)
         src = source.select(*cols)
+        replaced = src.select(*key)
+        if delete_keys is not None:
+            replaced = replaced.unionByName(delete_keys.select(*key)).distinct()
         if not ds.partition_by:
-            merged = merge_by_key(target, src, key)
-            staged = self._stage(merged)
+            kept = target.join(replaced, key, "left_anti").select(*cols)
+            staged = self._stage(kept.unionByName(src))
             staged.write.mode("overwrite").insertInto(self.table_name(ds))
             self.spark.catalog.refreshTable(self.table_name(ds))
             return
         parts = list(ds.partition_by)
-        # Partitions that receive source rows, plus those holding a source key now.
+        # Partitions that receive source rows, plus those holding a replaced key now.
         touched = (src.select(*parts)
-                   .unionByName(target.join(src.select(*key), key, "left_semi").select(*parts))
-                   .distinct())
+                   .unionByName(target.join(replaced, key, "left_semi").select(*parts))
+                   .distinct()).checkpoint(eager=True)
         before = target.join(touched, parts, "left_semi").select(*cols)
-        merged = merge_by_key(before, src, key)
+        merged = before.join(replaced, key, "left_anti").select(*cols).unionByName(src)
         staged = self._stage(merged)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         _balanced(staged.select(*cols), parts).write.mode("overwrite").insertInto(self.table_name(ds))
