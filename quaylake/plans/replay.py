@@ -119,15 +119,19 @@ class Replay:
 
     @cached_property
     def curated(self) -> DataFrame:
-        """The final curated table: stored rows no version replaced, plus ``written``."""
+        """The final curated table: stored rows no version replaced, plus ``written``.
+
+        Stored rows and valid winners meet in one grouped ``max_by`` per key,
+        ranked (stored first, then versions in landing order): one shuffle,
+        partially aggregated, and no join back.
+        """
         cols = self.dataset.columns
-        latest = self.written.select(*cols)
+        valid = self.valid.select(*cols, F.struct(F.lit(1).alias("p"), version_of().alias("v")).alias("_rank"))
         if self.stored is None:
-            return latest
-        kept = (self.stored.select(*cols)
-                .join(latest.select(*self.dataset.key), list(self.dataset.key), "left_anti")
-                .select(*cols))
-        return kept.unionByName(latest)
+            return latest_per_key(valid, self.dataset.key, ["_rank"]).select(*cols)
+        stored = self.stored.select(*cols, F.struct(F.lit(0).alias("p"), before_all_versions().alias("v"))
+                                    .alias("_rank"))
+        return latest_per_key(stored.unionByName(valid), self.dataset.key, ["_rank"]).select(*cols)
 
     @cached_property
     def lineage(self) -> DataFrame:
