@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.datasets import Dataset
+from quaylake.session import dynamic_partition_overwrite
 
 BATCH_ID = "_batch_id"
 
@@ -143,8 +144,8 @@ class Lakehouse:
         before = target.join(touched, parts, "left_semi").select(*cols)
         merged = before.join(replaced, key, "left_anti").select(*cols).unionByName(src)
         staged = self._stage(merged)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        _balanced(staged.select(*cols), parts).write.mode("overwrite").insertInto(self.table_name(ds))
+        with dynamic_partition_overwrite(self.spark):
+            _balanced(staged.select(*cols), parts).write.mode("overwrite").insertInto(self.table_name(ds))
         # Touched partitions absent from the merge result are now empty.
         emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
         self._drop_partitions(ds, emptied)
@@ -166,7 +167,7 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {self.table_name(ds)} DROP IF EXISTS PARTITION ({spec})")
 
     # --- quarantine ----------------------------------------------------------
-    def write_rejects(self, ds: Dataset, rejects: DataFrame, batch_id) -> int:
+    def write_rejects(self, ds: Dataset, rejects: DataFrame, batch_id, count: int | None = None) -> int:
         """Store rejects tagged with their batch id and return how many there were.
 
         ``batch_id`` is a string or a Column (one batch per distinct value).
@@ -176,12 +177,12 @@ class Lakehouse:
         """
         tagged = rejects.withColumn(BATCH_ID, batch_id if not isinstance(batch_id, str)
                                     else F.lit(batch_id))
-        count = tagged.count()
+        count = tagged.count() if count is None else count
         if count == 0:
             return 0
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (_balanced(tagged, (BATCH_ID,)).write.mode("overwrite").partitionBy(BATCH_ID)
-         .parquet(self.quarantine_path(ds)))
+        with dynamic_partition_overwrite(self.spark):
+            (_balanced(tagged, (BATCH_ID,)).write.mode("overwrite").partitionBy(BATCH_ID)
+             .parquet(self.quarantine_path(ds)))
         return count
 
     def rejects(self, ds: Dataset) -> DataFrame | None:

@@ -24,10 +24,16 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare_session(spark)
         self.folder = folder.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """Read a table; zone-less timestamps become UTC ``timestamp`` values."""
-        return as_utc_timestamps(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+        """Read a table; zone-less timestamps become UTC ``timestamp`` values.
+
+        Each table is listed and its schema resolved once per ``Tables``.
+        """
+        if name not in self._frames:
+            self._frames[name] = as_utc_timestamps(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+        return self._frames[name]
 
     def raw(self, dataset: str) -> DataFrame:
         return self.read(f"raw_{dataset}")

@@ -79,3 +79,16 @@ def test_later_batches_may_add_columns(spark, tmp_root):
     got = sorted((r.product_id, r.note, r._batch_id) for r in stored.collect())
     assert got == [(1, None, "001"), (2, "x", "002")]
     assert dict(stored.dtypes)["_batch_id"] == "string"
+
+
+def test_merge_by_key_replaces_inserts_and_ignores_null_keys(spark):
+    from quaylake.operators.merge import cardinality_violations, merge_by_key
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
+    source = spark.createDataFrame([(2, None), (3, "c"), (None, "m")], "k long, v string")
+    got = sorted((tuple(r) for r in merge_by_key(target, source, ["k"]).collect()), key=repr)
+    assert got == sorted([(1, "a"), (2, None), (3, "c"), (None, "n"), (None, "m")], key=repr)
+    src = spark.createDataFrame([(1, "f1"), (1, "f1"), (2, "f1"), (2, "f2"), (2, "f2"), (5, "f1"), (5, "f2")],
+                                "order_id long, source_file string")
+    stored = spark.createDataFrame([(1,), (2,), (3,)], "order_id long")
+    got = sorted(tuple(r) for r in cardinality_violations(stored, src, "order_id").collect())
+    assert got == [(1, 2, 1), (2, 3, 2)]
