@@ -24,6 +24,7 @@ from quaylake.plans.replay import (
     ParentIndex,
     Replay,
     batch_id,
+    recheck_parents,
     replay,
     replay_all,
 )
@@ -193,6 +194,22 @@ def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [_tag(r[n].batch_counts(), n) for n in ALL])
 
 
+def daily_load_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day and dataset: files, raw rows, rejected rows, reject share, failed files.
+
+    A monitoring view of the load: a sudden rise in the reject share or in
+    failed files points at a broken upstream export.
+    """
+    counts = batch_counts(spark, folder)
+    return (counts.groupBy(F.to_date("file_time").alias("landing_date"), "dataset")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("raw_rows").alias("raw_rows"),
+                 F.sum("rejected_rows").alias("rejected_rows"),
+                 F.count_if(F.col("status") != "loaded").alias("failed_files"))
+            .withColumn("reject_share", F.col("rejected_rows") / F.col("raw_rows"))
+            .select("landing_date", "dataset", "files", "raw_rows", "rejected_rows", "reject_share",
+                    "failed_files"))
+
+
 def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per order file version: rejects the quarantine append writes, and whether it writes."""
     counts = replays(spark, folder).orders.batch_counts()
@@ -408,10 +425,14 @@ def parent_order_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reload ----------------------------------------------------------------------------
 
-def _second_pass(state: Replay, raw: DataFrame, parents: dict[str, ParentIndex] | None) -> DataFrame:
-    """The curated table after replaying every version again on top of itself."""
-    again = replay(state.dataset, raw, state.curated, parents)
-    return again.curated
+def _second_pass(state: Replay, parents: dict[str, ParentIndex] | None) -> DataFrame:
+    """The curated table after replaying every version again on top of itself.
+
+    Only parent checks can judge a row differently the second time, so the
+    first pass's tagged rows are reused with their parent labels re-judged.
+    """
+    rows = recheck_parents(state, parents or {})
+    return Replay(state.dataset, rows, state.curated).curated
 
 
 def _key_changes(name: str, key: str, cols: list[str], before: DataFrame, after: DataFrame) -> DataFrame:
@@ -434,7 +455,7 @@ def reload_converges(spark: SparkSession, folder: str) -> DataFrame:
     out = []
     for n in ALL:
         state = r[n]
-        after = _second_pass(state, t.raw(n), parents if n == "order_items" else None)
+        after = _second_pass(state, parents if n == "order_items" else None)
         out.append(_key_changes(n, state.dataset.key[0], state.dataset.columns, state.curated, after))
     return reduce(DataFrame.unionByName, out)
 

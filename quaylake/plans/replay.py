@@ -175,6 +175,16 @@ def tag_versions(ds: Dataset, raw: DataFrame, parents: dict[str, ParentIndex] |
                          **dedupe_options)
     row_reasons = F.when(~F.col(FIRST), F.lit(ds.duplicate_label)).otherwise(reasons(ds.rules))
     tagged = flagged.withColumn(REASONS, row_reasons).drop(FIRST)
+    return check_parents(ds, tagged, parents)
+
+
+def check_parents(ds: Dataset, tagged: DataFrame, parents: dict[str, ParentIndex] | None) -> DataFrame:
+    """Give rows without reasons the label of their first missing parent.
+
+    Each parent check is a left join of the children with the parent's keys
+    and their first-load versions; a key counts only if it was known before
+    the child's own version.
+    """
     checks = [(fk, (parents or {}).get(fk.parent)) for fk in ds.parents]
     checks = [(fk, idx) for fk, idx in checks if idx is not None]
     if not checks:
@@ -193,6 +203,21 @@ def tag_versions(ds: Dataset, raw: DataFrame, parents: dict[str, ParentIndex] |
     return out.drop(*[f"_p{i}" for i in range(len(checks))])
 
 
+def recheck_parents(state: "Replay", parents: dict[str, ParentIndex]) -> DataFrame:
+    """The tagged rows of ``state`` judged again against other parent keys.
+
+    Dedupe and row rules look only inside a version, so a second judgement
+    can change only the parent labels: rows carrying one are cleared and
+    checked again; every other reason stands.
+    """
+    labels = [fk.label for fk in state.dataset.parents]
+    rows = state.rows
+    if labels:
+        rows = rows.withColumn(REASONS, F.when(F.col(REASONS).isin(*labels), F.lit(None).cast("string"))
+                               .otherwise(F.col(REASONS)))
+    return check_parents(state.dataset, rows, parents)
+
+
 def replay(ds: Dataset, raw: DataFrame, stored: DataFrame | None,
            parents: dict[str, ParentIndex] | None = None, **dedupe_options) -> Replay:
     """Replay every version of ``raw`` onto ``stored`` (None: start empty)."""

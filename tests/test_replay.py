@@ -109,3 +109,18 @@ def test_absent_parent_skips_and_empty_parent_rejects(spark):
     none_known = replay(ORDER_ITEMS, items, None, {"orders": ParentIndex.always(empty, "order_id")})
     assert none_known.valid.count() == 0
     assert batch_id() is not None
+
+
+def test_second_pass_reuses_tags_like_a_full_replay(spark):
+    from quaylake.plans.loads import _second_pass
+    from quaylake.plans.replay import ParentIndex, replay
+    raw, stored = feeds(spark)
+    r = replay_all(raw, {"products": stored["products"], "orders": None, "order_items": None})
+    parents = {"orders": ParentIndex.always(r.orders.curated, "order_id"),
+               "products": ParentIndex.always(r.products.curated, "product_id")}
+    fast = _second_pass(r.order_items, parents)
+    full = replay(ORDER_ITEMS, raw["order_items"], r.order_items.curated, parents).curated
+    assert as_set(fast) == as_set(full)
+    # Item 3's product loaded after it, so only the second pass finds it; item 2
+    # already loaded from the later file, and order 999 never exists.
+    assert {x.id for x in fast.collect()} - {x.id for x in r.order_items.curated.collect()} == {3}
