@@ -48,9 +48,12 @@ def build_session(master: str = "local[*]", app_name: str = "quaylake",
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the semantic and execution SQL settings to an existing session."""
+    """Apply the semantic and execution SQL settings to an existing session,
+    and make sure reliable checkpoints have a folder to go to."""
     for key, value in {**SEMANTIC_SETTINGS, **EXECUTION_SETTINGS}.items():
         spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
     return spark
 
 
