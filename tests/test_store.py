@@ -92,3 +92,11 @@ def test_merge_by_key_replaces_inserts_and_ignores_null_keys(spark):
     stored = spark.createDataFrame([(1,), (2,), (3,)], "order_id long")
     got = sorted(tuple(r) for r in cardinality_violations(stored, src, "order_id").collect())
     assert got == [(1, 2, 1), (2, 3, 2)]
+
+
+def test_keys_of_a_missing_table_are_none_and_distinct_otherwise(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    assert lake.keys(PRODUCTS) is None
+    lake.replace(PRODUCTS, spark.createDataFrame([(1, 1, "A", "a"), (1, 1, "A", "a"), (2, 1, "A", "b")],
+                                                 PRODUCTS.raw_schema))
+    assert sorted(r.product_id for r in lake.keys(PRODUCTS).collect()) == [1, 2]
