@@ -144,8 +144,9 @@ class Lakehouse:
         before = target.join(touched, parts, "left_semi").select(*cols)
         merged = before.join(replaced, key, "left_anti").select(*cols).unionByName(src)
         staged = self._stage(merged)
-        with dynamic_partition_overwrite(self.spark):
-            _balanced(staged.select(*cols), parts).write.mode("overwrite").insertInto(self.table_name(ds))
+        with dynamic_partition_overwrite(staged.sparkSession):
+            (_balanced(staged.select(*cols), parts).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").insertInto(self.table_name(ds)))
         # Touched partitions absent from the merge result are now empty.
         emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
         self._drop_partitions(ds, emptied)
@@ -180,9 +181,11 @@ class Lakehouse:
         count = tagged.count() if count is None else count
         if count == 0:
             return 0
-        with dynamic_partition_overwrite(self.spark):
-            (_balanced(tagged, (BATCH_ID,)).write.mode("overwrite").partitionBy(BATCH_ID)
-             .parquet(self.quarantine_path(ds)))
+        # The setting must hold in the session that runs the write (inside a
+        # stream that is the micro-batch's own session).
+        with dynamic_partition_overwrite(tagged.sparkSession):
+            (_balanced(tagged, (BATCH_ID,)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH_ID).parquet(self.quarantine_path(ds)))
         return count
 
     def rejects(self, ds: Dataset) -> DataFrame | None:
