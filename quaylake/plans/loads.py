@@ -375,6 +375,19 @@ def product_change_history(spark: SparkSession, folder: str,
         .withColumn("is_current", F.col("valid_to").isNull())
 
 
+def item_partition_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Item upserts that moved a row to another date partition, with the file that moved it.
+
+    Each valid winner that replaced an item row with a different date is one
+    move: the item's id, the date it left, the date it moved to, and the file
+    version that wrote it.  Moves like these are what empty a partition.
+    """
+    hist = _key_history(replays(spark, folder).order_items)
+    moved = hist.filter(F.col("_prev").isNotNull() & ~F.col("date").eqNullSafe(F.col("_prev.date")))
+    return moved.select("id", F.col("_prev.date").alias("old_date"), F.col("date").alias("new_date"),
+                        "source_file", "file_time")
+
+
 def order_partition_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose date partition changed between the stored and loaded tables."""
     state = replays(spark, folder).orders

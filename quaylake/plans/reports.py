@@ -121,17 +121,18 @@ def weekly_cohort_retention_of(orders: DataFrame) -> DataFrame:
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
 
-def order_amount_outliers_of(orders: DataFrame) -> DataFrame:
+def order_amount_outliers_of(orders: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Orders above their day's nearest-rank 99th percentile (NaN amounts ignored).
 
-    Exact, without sorting whole days: an approximate 97th percentile (rank
-    error at most n/10000) bounds the day's top rows from below, so only those
-    rows are ranked, offset by the exact count of rows beneath the bound.
+    Exact, without sorting whole days.  An approximate quantile at
+    0.99 - 3/accuracy has a rank error of at most n/accuracy, so it always
+    lies below the exact nearest rank ceil(0.99 n); only rows at or above it
+    (about 1% of a day) are ranked, offset by the exact count of rows beneath.
     """
     amounts = orders.filter(~F.isnan("total_amount")).select("order_id", "date", "total_amount")
     stats = amounts.groupBy("date").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("total_amount", 0.97, 10000).alias("_floor"))
+        F.percentile_approx("total_amount", 0.99 - 3.0 / accuracy, accuracy).alias("_floor"))
     stats = stats.withColumn("_k", F.expr("(99 * _n + 99) div 100"))
     marked = amounts.join(stats, "date")
     below = (marked.filter(F.col("total_amount") < F.col("_floor"))

@@ -124,3 +124,16 @@ def test_second_pass_reuses_tags_like_a_full_replay(spark):
     # Item 3's product loaded after it, so only the second pass finds it; item 2
     # already loaded from the later file, and order 999 never exists.
     assert {x.id for x in fast.collect()} - {x.id for x in r.order_items.curated.collect()} == {3}
+
+
+def test_item_partition_moves_follow_the_upserts(spark, tmp_path):
+    from quaylake.plans.loads import _key_history
+    raw, stored = feeds(spark)
+    moved = versions(spark, ORDER_ITEMS, [
+        ("raw/order_items/i3.csv", T[6] + (T[1] - T[0]), [
+            (6, 104, 9, 1, 3, 2, 1, "2025-01-11T10:00:00", "2025-01-11")])])
+    raw["order_items"] = raw["order_items"].unionByName(moved)
+    r = replay_all(raw, {"products": stored["products"], "orders": None, "order_items": None})
+    hist = _key_history(r.order_items)
+    rows = hist.filter(F.col("_prev").isNotNull() & ~F.col("date").eqNullSafe(F.col("_prev.date"))).collect()
+    assert [(x.id, str(x._prev.date), str(x.date)) for x in rows] == [(6, "2025-01-10", "2025-01-11")]
