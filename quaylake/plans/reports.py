@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaylake.functions.money import MONEY, exact_sum
+from quaylake.functions.money import exact_sum, to_cents
 from quaylake.plans.curated import replays
 from quaylake.plans.loads import CURATED_ORDERS_SQL, CURATED_PRODUCTS_SQL
 
@@ -40,7 +40,7 @@ def daily_revenue_of(orders: DataFrame) -> DataFrame:
 def cumulative_revenue_of(daily: DataFrame) -> DataFrame:
     """Running revenue by day.  One row per day, so a single ordered window is small."""
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cents = F.when(~F.isnan("revenue"), F.col("revenue").cast(MONEY))
+    cents = to_cents(F.col("revenue"))
     nan_seen = F.max(F.isnan("revenue").cast("int")).over(w) > 0
     running = F.when(nan_seen, F.lit(float("nan"))).otherwise(F.sum(cents).over(w).cast("double"))
     return daily.select("date", "revenue", running.alias("running_revenue")).orderBy("date")
@@ -49,7 +49,7 @@ def cumulative_revenue_of(daily: DataFrame) -> DataFrame:
 def revenue_moving_average_of(daily: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day calendar average; absent days count as zero revenue."""
     w = (Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0))
-    cents = F.when(~F.isnan("revenue"), F.col("revenue").cast(MONEY))
+    cents = to_cents(F.col("revenue"))
     nan_seen = F.max(F.isnan("revenue").cast("int")).over(w) > 0
     total = F.sum(cents).over(w).cast("double")
     avg = F.when(nan_seen, F.lit(float("nan"))).otherwise(total / F.lit(float(days)))
@@ -150,7 +150,7 @@ def top_shoppers_daily_of(orders: DataFrame, top: int = 3) -> DataFrame:
     """Per day, the shoppers with the ``top`` highest exact spends, ties sharing a rank."""
     spend = (orders.filter(~F.isnan("total_amount"))
              .groupBy("date", "user_id")
-             .agg(F.sum(F.col("total_amount").cast(MONEY)).cast("double").alias("spend")))
+             .agg(exact_sum(F.col("total_amount")).alias("spend")))
     rank = F.dense_rank().over(Window.partitionBy("date").orderBy(F.desc("spend")))
     return (spend.withColumn("spend_rank", rank.cast("int"))
             .filter(F.col("spend_rank") <= top))

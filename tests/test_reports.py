@@ -77,3 +77,9 @@ def test_review_sample_is_bounded_and_reproducible(spark):
     b = sorted(tuple(r) for r in reports.review_sample_of(rej).collect())
     assert a == b
     assert sum(1 for r in a if r[0] == "r1") == 20 and sum(1 for r in a if r[0] == "r2") == 20
+
+
+def test_exact_sum_survives_amounts_too_large_for_fixed_point(spark):
+    df = orders(spark, [(1, 1, 1, 10, 1e300), (2, 1, 1, 11, 1.0), (3, 1, 2, 10, 2.5)])
+    got = {str(r.date): r.revenue for r in reports.daily_revenue_of(df).collect()}
+    assert got == {"2025-01-01": 1e300, "2025-01-02": 2.5}
