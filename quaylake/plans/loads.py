@@ -66,12 +66,12 @@ CURATED_ORDERS_SQL = (
     f"{date_of('date')} AS date FROM w UNION ALL "
     "SELECT order_num, order_id, user_id, CAST(order_timestamp AS TIMESTAMP), total_amount, date FROM stored_orders "
     "WHERE order_id NOT IN (SELECT order_id FROM w)")
-_VALID_ORDER_WINNERS = f"SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NULL"
+VALID_ORDER_WINNERS_SQL = f"SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NULL"
 _VALID_PRODUCT_WINNERS = f"SELECT * FROM ({_TAGGED_PRODUCTS}) WHERE reject_reasons IS NULL"
 _PARENTS_AT_ARRIVAL = (
     f"ti AS ({_TAGGED_ITEM_ROWS}), "
     "tagged AS (SELECT ti.* REPLACE (CASE WHEN ti.reject_reasons IS NOT NULL THEN ti.reject_reasons "
-    f"WHEN NOT (ti.order_id IN (SELECT order_id FROM stored_orders) OR EXISTS (SELECT 1 FROM ({_VALID_ORDER_WINNERS}) o "
+    f"WHEN NOT (ti.order_id IN (SELECT order_id FROM stored_orders) OR EXISTS (SELECT 1 FROM ({VALID_ORDER_WINNERS_SQL}) o "
     "WHERE o.order_id = ti.order_id AND (o.file_time < ti.file_time OR (o.file_time = ti.file_time "
     "AND o.source_file < ti.source_file)))) THEN 'unknown_order_id' "
     "WHEN NOT (ti.product_id IN (SELECT product_id FROM stored_products) OR EXISTS (SELECT 1 FROM "
@@ -85,6 +85,43 @@ CURATED_ORDER_ITEMS_SQL = (
     "FROM tagged WHERE reject_reasons IS NULL "
     "QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_time DESC, source_file DESC) = 1")
 STORED_ORDER_KEYS_SQL = "SELECT DISTINCT order_id FROM stored_orders WHERE order_id IS NOT NULL"
+_ALL_TAGGED = (
+    f"{_PARENTS_AT_ARRIVAL}, allrows AS ("
+    f"SELECT 'products' AS dataset, source_file, file_time, reject_reasons FROM ({_TAGGED_PRODUCTS}) UNION ALL "
+    f"SELECT 'orders', source_file, file_time, reject_reasons FROM ({_TAGGED_ORDERS}) UNION ALL "
+    "SELECT 'order_items', source_file, file_time, reject_reasons FROM tagged)")
+VERSION_COUNTS_SQL = (
+    f"WITH {_ALL_TAGGED} SELECT dataset, source_file, file_time, count(*) AS raw_rows, "
+    "count(reject_reasons) AS rejected_rows, count(*) - count(reject_reasons) AS valid_rows, "
+    "CASE WHEN count(*) = count(reject_reasons) THEN 'failed_no_valid_rows' ELSE 'loaded' END AS status "
+    "FROM allrows GROUP BY dataset, source_file, file_time")
+REJECTS_BY_VERSION_AND_REASON_SQL = (
+    f"WITH {_ALL_TAGGED} SELECT dataset, source_file, file_time, reject_reasons, count(*) AS rows "
+    "FROM allrows WHERE reject_reasons IS NOT NULL GROUP BY dataset, source_file, file_time, reject_reasons")
+REJECT_LABELS_SQL = (
+    f"WITH {_ALL_TAGGED} SELECT dataset, label, count(*) AS rows FROM (SELECT dataset, unnest(CASE WHEN "
+    "starts_with(reject_reasons, 'duplicate:') THEN [reject_reasons] ELSE string_split(reject_reasons, ',') END) "
+    "AS label FROM allrows WHERE reject_reasons IS NOT NULL) GROUP BY dataset, label")
+ORDER_VERSION_REJECTS_SQL = (
+    "SELECT source_file, file_time, count(reject_reasons) AS rejected, count(reject_reasons) > 0 AS written "
+    f"FROM ({_TAGGED_ORDERS}) GROUP BY source_file, file_time")
+MOVED_ORDERS_SQL = (
+    f"SELECT s.order_id, s.date AS old_date, c.date AS new_date FROM stored_orders s JOIN ({CURATED_ORDERS_SQL}) c "
+    "ON s.order_id = c.order_id WHERE s.date IS DISTINCT FROM c.date")
+EMPTIED_DATES_SQL = (
+    "SELECT date, count(*) AS rows_before FROM stored_orders "
+    f"WHERE date NOT IN (SELECT date FROM ({CURATED_ORDERS_SQL})) GROUP BY date")
+LATE_ORPHANS_SQL = (
+    f"WITH {_PARENTS_AT_ARRIVAL}, fl AS (SELECT order_id, min(file_time) AS order_loaded_time "
+    f"FROM ({VALID_ORDER_WINNERS_SQL}) GROUP BY order_id) "
+    "SELECT t.id, t.order_id, t.source_file, t.file_time AS item_file_time, fl.order_loaded_time FROM tagged t "
+    "JOIN fl ON t.order_id = fl.order_id WHERE t.reject_reasons = 'unknown_order_id' "
+    f"AND t.order_id IN (SELECT order_id FROM ({CURATED_ORDERS_SQL}))")
+LAST_WRITER_SQL = (
+    f"WITH w AS (SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_time DESC, source_file DESC) = 1) "
+    f"SELECT c.order_id, w.source_file, w.file_time FROM ({CURATED_ORDERS_SQL}) c LEFT JOIN w ON c.order_id = w.order_id")
+
 MULTI_MATCHED_STORED_ORDERS_SQL = (
     "SELECT order_id, count(*) AS source_rows, count(DISTINCT source_file) AS source_files "
     f"FROM raw_orders WHERE {ORDER_REASONS} IS NULL AND order_id IN (SELECT order_id FROM stored_orders) "

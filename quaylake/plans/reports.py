@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from quaylake.functions.money import exact_sum, to_cents
 from quaylake.plans.curated import replays
-from quaylake.plans.loads import CURATED_ORDERS_SQL, CURATED_PRODUCTS_SQL
+from quaylake.plans.rules_sql import not_nan
+from quaylake.plans.loads import (
+    VALID_ORDER_WINNERS_SQL,
+    CURATED_ORDER_ITEMS_SQL,
+    CURATED_ORDERS_SQL,
+    CURATED_PRODUCTS_SQL,
+)
 
 # DuckDB statements of the revenue and catalogue reports over the curated tables.
 REVENUE_BY_DAY_SQL = (
@@ -26,6 +32,74 @@ REVENUE_BY_DAY_SQL = (
 PRODUCTS_BY_DEPARTMENT_SQL = (
     f"SELECT department, count(*) AS n FROM ({CURATED_PRODUCTS_SQL}) GROUP BY department "
     "ORDER BY n DESC, department ASC")
+_ORDERS = f"({CURATED_ORDERS_SQL})"
+_ITEMS = f"({CURATED_ORDER_ITEMS_SQL})"
+_PRODUCTS = f"({CURATED_PRODUCTS_SQL})"
+_EXACT_SPEND = ("CASE WHEN count(*) FILTER (WHERE isnan(total_amount)) > 0 THEN CAST('NaN' AS DOUBLE) ELSE "
+                "CAST(sum(CASE WHEN NOT isnan(total_amount) THEN CAST(total_amount AS DECIMAL(38,2)) END) AS DOUBLE) END")
+SHOPPER_TOTALS_SQL = (f"SELECT user_id, count(*) AS orders, {_EXACT_SPEND} AS spend, min(order_timestamp) AS first_order, "
+                      f"max(order_timestamp) AS last_order FROM {_ORDERS} GROUP BY user_id")
+ORDERS_BY_WEEKDAY_HOUR_SQL = (
+    "SELECT CAST(isodow(order_timestamp) AS INT) AS weekday, CAST(hour(order_timestamp) AS INT) AS hour, "
+    f"count(*) AS orders FROM {_ORDERS} GROUP BY 1, 2")
+NEW_AND_RETURNING_SQL = (
+    f"WITH o AS (SELECT DISTINCT date, user_id FROM {_ORDERS}), "
+    f"f AS (SELECT user_id, min(date) AS first_day FROM {_ORDERS} GROUP BY user_id) "
+    "SELECT o.date, count(*) FILTER (WHERE o.date = f.first_day) AS new_shoppers, "
+    "count(*) FILTER (WHERE o.date > f.first_day) AS returning_shoppers "
+    "FROM o JOIN f ON o.user_id = f.user_id GROUP BY o.date")
+COHORT_RETENTION_SQL = (
+    f"WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week FROM {_ORDERS}), "
+    "c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id), "
+    "s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week) "
+    "SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, w.week) // 7 AS INT) AS week_offset, "
+    "s.cohort_size, count(*) AS active, count(*) / s.cohort_size AS retention "
+    "FROM w JOIN c ON w.user_id = c.user_id JOIN s ON c.cohort_week = s.cohort_week "
+    "GROUP BY c.cohort_week, week_offset, s.cohort_size")
+TOP_THREE_SPENDERS_SQL = (
+    "WITH s AS (SELECT date, user_id, CAST(sum(CAST(total_amount AS DECIMAL(38,2))) AS DOUBLE) AS spend "
+    f"FROM {_ORDERS} WHERE {not_nan('total_amount')} GROUP BY date, user_id) "
+    "SELECT * FROM (SELECT date, user_id, spend, CAST(dense_rank() OVER (PARTITION BY date ORDER BY spend DESC) AS INT) "
+    "AS spend_rank FROM s) WHERE spend_rank <= 3")
+RUNNING_REVENUE_SQL = (
+    "SELECT date, revenue, CASE WHEN max(CASE WHEN isnan(revenue) THEN 1 ELSE 0 END) OVER w > 0 "
+    "THEN CAST('NaN' AS DOUBLE) ELSE CAST(sum(CASE WHEN NOT isnan(revenue) THEN CAST(revenue AS DECIMAL(38,2)) END) "
+    f"OVER w AS DOUBLE) END AS running_revenue FROM ({REVENUE_BY_DAY_SQL}) "
+    "WINDOW w AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+TRAILING_WEEK_REVENUE_SQL = (
+    "SELECT date, CASE WHEN max(CASE WHEN isnan(revenue) THEN 1 ELSE 0 END) OVER w > 0 THEN CAST('NaN' AS DOUBLE) "
+    "ELSE CAST(sum(CASE WHEN NOT isnan(revenue) THEN CAST(revenue AS DECIMAL(38,2)) END) OVER w AS DOUBLE) / 7 END "
+    f"AS avg_7d, CAST(count(*) OVER w AS INT) AS days_present FROM ({REVENUE_BY_DAY_SQL}) "
+    "WINDOW w AS (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)")
+ABOVE_DAILY_P99_SQL = (
+    f"WITH a AS (SELECT order_id, date, total_amount FROM {_ORDERS} WHERE {not_nan('total_amount')}), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY total_amount) AS rn, "
+    "count(*) OVER (PARTITION BY date) AS n FROM a), "
+    "p AS (SELECT date, total_amount AS p99 FROM r WHERE rn = (99 * n + 99) // 100) "
+    "SELECT a.order_id, a.date, a.total_amount, p.p99 FROM a JOIN p ON a.date = p.date WHERE a.total_amount > p.p99")
+WIDE_ITEMS_SQL = (
+    "SELECT i.id, i.order_id, i.product_id, i.add_to_cart_order, i.reordered, i.date, o.user_id AS order_user_id, "
+    f"o.total_amount, p.department, p.product_name FROM {_ITEMS} i LEFT JOIN {_ORDERS} o ON i.order_id = o.order_id "
+    f"LEFT JOIN {_PRODUCTS} p ON i.product_id = p.product_id")
+ITEMS_BY_DEPARTMENT_DAY_SQL = (
+    "SELECT date, department, count(*) AS items, count(*) FILTER (WHERE reordered = 1) AS reordered_items "
+    f"FROM ({WIDE_ITEMS_SQL}) GROUP BY date, department")
+TEN_BUSIEST_PRODUCTS_SQL = (
+    f"WITH c AS (SELECT product_id, count(*) AS items FROM {_ITEMS} GROUP BY product_id), "
+    "t AS (SELECT *, row_number() OVER (ORDER BY items DESC, product_id ASC) AS rn FROM c) "
+    f"SELECT CAST(t.rn AS INT) AS rank, t.product_id, p.product_name, t.items FROM t LEFT JOIN {_PRODUCTS} p "
+    "ON t.product_id = p.product_id WHERE t.rn <= 10 ORDER BY rank")
+REORDER_SHARE_SQL = (f"SELECT product_id, count(*) AS items, avg(reordered) AS reorder_rate FROM {_ITEMS} "
+                     "GROUP BY product_id HAVING count(*) >= 50")
+BASKET_SIZES_SQL = (f"SELECT basket_size, count(*) AS orders FROM (SELECT order_id, count(*) AS basket_size "
+                    f"FROM {_ITEMS} GROUP BY order_id) GROUP BY basket_size")
+LOADED_ORDERS_WITHOUT_ITEMS_SQL = (
+    f"SELECT o.order_id, o.date, o.user_id FROM {_ORDERS} o WHERE o.order_id IN (SELECT order_id FROM "
+    f"({VALID_ORDER_WINNERS_SQL})) AND o.order_id NOT IN (SELECT order_id FROM {_ITEMS})")
+PAIRS_IN_100_BASKETS_SQL = (
+    f"WITH b AS (SELECT DISTINCT order_id, product_id FROM {_ITEMS}) "
+    "SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders FROM b x JOIN b y "
+    "ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2 HAVING count(*) >= 100")
 
 
 # --- revenue -----------------------------------------------------------------

@@ -25,6 +25,12 @@ def date_of(c: str) -> str:
     return f"CAST(strptime({c}, '%Y-%m-%d') AS DATE)"
 
 
+def not_nan(c: str) -> str:
+    """A NaN test that stays a row filter: DuckDB can push ``isnan`` into a
+    Parquet scan and there trust column statistics that miss NaN values."""
+    return f"CAST({c} AS VARCHAR) <> 'nan'"
+
+
 def blank(c: str) -> str:
     return f"({c} IS NULL OR trim({c}, ' ') = '')"
 
