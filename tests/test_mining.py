@@ -79,3 +79,34 @@ def test_reorder_prediction_beats_chance_on_later_days(spark, data_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_reorder", labelCol="label").evaluate(
         scored.select("p_reorder", F.col("reordered").cast("double").alias("label")))
     assert auc >= 0.65
+
+
+def test_recommendations_equal_scoring_every_product(spark):
+    rng = random.Random(4)
+    # Made-up purchases: 30 shoppers, 40 products in 4 departments.
+    products = spark.createDataFrame([(p, 1, f"d{p % 4}", f"p{p}") for p in range(40)],
+                                     "product_id long, department_id long, department string, product_name string")
+    rows = [(u, rng.choice(range(40)) if rng.random() < 0.5 else rng.choice(range(8))) for u in range(30)
+            for _ in range(rng.randint(1, 12))]
+    items = spark.createDataFrame(rows, "user_id long, product_id long")
+    got = {(r.user_id, r.rank): r.product_id for r in learning.recommendations_of(items, products, 5).collect()}
+    dept = {p: f"d{p % 4}" for p in range(40)}
+    per_dept, per_user_dept, per_user = {}, {}, {}
+    for u, p in rows:
+        per_dept[(dept[p], p)] = per_dept.get((dept[p], p), 0) + 1
+        per_user_dept[(u, dept[p])] = per_user_dept.get((u, dept[p]), 0) + 1
+        per_user[u] = per_user.get(u, 0) + 1
+    dept_total = {}
+    for (d, p), n in per_dept.items():
+        dept_total[d] = dept_total.get(d, 0) + n
+    expected = {}
+    for u in per_user:
+        seen = {p for uu, p in rows if uu == u}
+        scores = []
+        for (d, p), n in per_dept.items():
+            if p in seen or (u, d) not in per_user_dept:
+                continue
+            scores.append((-(per_user_dept[(u, d)] / per_user[u]) * (n / dept_total[d]), p))
+        for i, (_, p) in enumerate(sorted(scores)[:5]):
+            expected[(u, i + 1)] = p
+    assert got == expected
