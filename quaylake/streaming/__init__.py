@@ -1,0 +1 @@
+"""Structured Streaming: file-stream loads and running results over the raw order stream."""
