@@ -94,12 +94,22 @@ class Lakehouse:
     def table(self, ds: Dataset) -> DataFrame:
         return self.spark.table(self.table_name(ds))
 
-    def keys(self, ds: Dataset) -> DataFrame | None:
-        """Distinct keys of the curated table, or None when it does not exist yet."""
+    def keys(self, ds: Dataset, among: DataFrame | None = None) -> DataFrame | None:
+        """Distinct keys of the curated table, or None when it does not exist yet.
+
+        ``among`` (one column of candidate keys, such as a batch's foreign
+        keys) limits the result to keys a batch can use: the table is then
+        scanned and semi-joined with the small candidate set rather than
+        shuffled whole.
+        """
         if not self.exists(ds):
             return None
         key = ds.key[0]
-        return self.table(ds).select(key).filter(F.col(key).isNotNull()).distinct()
+        keys = self.table(ds).select(key).filter(F.col(key).isNotNull())
+        if among is not None:
+            wanted = among.select(F.col(among.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct()
+            keys = keys.join(wanted, key, "left_semi")
+        return keys.distinct()
 
     # --- curated writes ----------------------------------------------------
     def replace(self, ds: Dataset, df: DataFrame) -> None:
