@@ -9,6 +9,7 @@ replay and never write.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,6 +45,7 @@ from quaylake.sources.store import Lakehouse
 from quaylake.sources.tables import Tables
 
 ALL = ("products", "orders", "order_items")
+LOG = logging.getLogger(__name__)
 
 # DuckDB statements of the load results, over views named like the tables:
 # tag every raw row per version, keep each key's latest valid winner, and
@@ -186,11 +188,25 @@ def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def presence_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each curated table, read by name after loading."""
+    """Row count of each curated table, read by name after loading.
+
+    The check is best effort: a table that cannot be read is reported with
+    no count, and the load it follows stays in place.
+    """
     lake = _loaded_lake(spark, folder, ALL)
-    counts = [lake.table(DATASETS[n]).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("table_name"), "row_count") for n in ALL]
-    return reduce(DataFrame.unionByName, counts)
+    return presence_of(lake)
+
+
+def presence_of(lake: Lakehouse) -> DataFrame:
+    """One row per curated table: its name and row count (NULL if it cannot be read)."""
+    rows = []
+    for n in ALL:
+        try:
+            rows.append((n, lake.table(DATASETS[n]).count()))
+        except Exception as err:  # reported as a missing count; the load is not undone
+            rows.append((n, None))
+            LOG.warning("presence check of %s failed: %s", n, err)
+    return lake.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def catalog_partitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,3 +100,11 @@ def test_keys_of_a_missing_table_are_none_and_distinct_otherwise(spark, tmp_root
     lake.replace(PRODUCTS, spark.createDataFrame([(1, 1, "A", "a"), (1, 1, "A", "a"), (2, 1, "A", "b")],
                                                  PRODUCTS.raw_schema))
     assert sorted(r.product_id for r in lake.keys(PRODUCTS).collect()) == [1, 2]
+
+
+def test_presence_reports_a_missing_table_without_failing(spark, tmp_root):
+    from quaylake.plans.loads import presence_of
+    lake = Lakehouse(spark, tmp_root)
+    lake.replace(PRODUCTS, spark.createDataFrame([(1, 1, "A", "a")], PRODUCTS.raw_schema))
+    got = {r.table_name: r.row_count for r in presence_of(lake).collect()}
+    assert got == {"products": 1, "orders": None, "order_items": None}
