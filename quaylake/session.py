@@ -8,7 +8,6 @@ behave the same on a session someone else built.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -61,13 +60,16 @@ def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is the shared, fault-tolerant location the operator
-    configured.  Only when the session names none (a local run or a test) is a
-    fresh local folder created and set as the checkpoint directory.
+    configured; without one, jobs there would lose data with an executor, so a
+    missing setting is an error.  A local session gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quaylake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -75,12 +77,11 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder under the shared scratch root."""
-    root = scratch_root(spark)
-    path = f"{root}/quaylake/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh, never reused folder under the shared scratch root.
+
+    Spark's writers create the folder when they first write to it.
+    """
+    return f"{scratch_root(spark)}/quaylake/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
