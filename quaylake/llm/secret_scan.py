@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.llm.tables import read_table, stored
+from quaylake.llm.tables import numbered, read_table, stored
 
 # Pattern, group that holds the value, and its least length; in order of kind.
 PATTERNS = {
@@ -120,11 +120,6 @@ def find_secrets(rows: DataFrame, samples: DataFrame | None = None) -> DataFrame
     return scanned.join(more, "row_id", "left").withColumn("spans", both).drop("others", "more")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents as stored rows with a unique row_id; other columns in struct row."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("row")), "numbered")
-
-
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret in text replaced by ``mask``.
 
