@@ -30,8 +30,8 @@ TREES = 12  # a pair of similarity 0.8 shares no root node with a chance of 0.2
 BRANCHES = 3  # positions by which a large node splits
 LEAF = 300  # members of a node that needs no split
 LEVELS = 4
-NODE_ROWS = 20_000  # of a node that cannot be split: members compared in one piece
-PIECE_BYTES = 32 << 20  # of full sets compared in one piece
+TASK_ROWS = 20_000  # signatures that a task compares: many small nodes, or a piece of a large one
+TASK_BYTES = 24 << 20  # full sets that a task compares: many small groups, or a piece of a large one
 # Agreement of two signatures, three deviations below the similarity sought.
 SLACK = 0.16
 
@@ -90,16 +90,24 @@ def _branch(positions_of_root: bool):
 
 
 def _alike(least: float):
-    def run(node: pd.DataFrame) -> pd.DataFrame:
-        signature = np.frombuffer(b"".join(node["signature"]), np.uint32).reshape(-1, POSITIONS)
-        ids = node["id"].to_numpy()
-        order = np.argsort(ids)
-        ids, signature = ids[order], signature[order]
-        links = spanning_links(len(ids), lambda i, others: (signature[others] == signature[i]).mean(axis=1), least)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["node", "id"], ignore_index=True)
+        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, POSITIONS)
+        ids, links = rows["id"].to_numpy(), []
+        for first, end in _runs(rows["node"].to_numpy()):
+            node = signatures[first:end]
+            found = spanning_links(len(node), lambda i, others: (node[others] == node[i]).mean(axis=1), least)
+            links.extend((ids[first + a], ids[first + b]) for a, b in found)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64").drop_duplicates()
     return run
 
 
+def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of the runs of equal keys."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return zip(starts.tolist(), [*starts[1:].tolist(), len(keys)])
+
+
 def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links a, b that connect all pairs whose signatures agree well enough.
 
@@ -119,9 +127,11 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
         if last or large.isEmpty():
             break
         nodes = large.join(classes, "id").select("id", "node", "signature").mapInArrow(_branch(False), "node long, id long")
-    piece = F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("n") / NODE_ROWS))
-    return (leaves.withColumn("piece", piece).join(classes.select("id", "signature"), "id")
-            .groupBy("node", "piece").applyInPandas(_alike(similarity - SLACK), "a long, b long").distinct())
+    tasks = max(1, leaves.count() // TASK_ROWS)
+    piece = F.xxhash64("node", F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("n") / TASK_ROWS)))
+    task = F.when(F.col("n") <= TASK_ROWS, F.pmod(F.xxhash64("node"), F.lit(tasks))).otherwise(piece)
+    return (leaves.withColumn("task", task).join(classes.select("id", "signature"), "id")
+            .groupBy("task").applyInPandas(_alike(similarity - SLACK), "a long, b long").distinct())
 
 
 def _full_sets(k: int):
@@ -129,28 +139,33 @@ def _full_sets(k: int):
         for batch in batches:
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), k)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "component", "pieces")), pa.array(sets, pa.binary())], ["id", "component", "pieces", "shingles"])
+                [*(batch.column(c) for c in ("id", "component", "pieces")), pa.array(sets, pa.binary())],
+                ["id", "component", "pieces", "shingles"])
     return run
 
 
+def _jaccard(sets: list[np.ndarray]):
+    """Similarity of set i to others, as a function."""
+    sizes = np.array([len(s) for s in sets])
+
+    def similarity(i: int, others: np.ndarray) -> np.ndarray:
+        if not len(others):
+            return np.zeros(0)
+        elements = np.concatenate([sets[o] for o in others])
+        held = sets[i][np.minimum(np.searchsorted(sets[i], elements), sizes[i] - 1)] == elements
+        shared = np.add.reduceat(held.astype(np.int64), np.r_[0, np.cumsum(sizes[others])[:-1]])
+        return shared / (sizes[i] + sizes[others] - shared)
+    return similarity
+
+
 def _linked(percent: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id", ignore_index=True)
-        ids, sets = group["id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-
-        def jaccard(i: int, others: np.ndarray) -> np.ndarray:
-            # Sets of very different sizes cannot be similar.
-            alike = np.minimum(sizes[others], sizes[i]) / np.maximum(sizes[others], sizes[i])
-            if not len(others):
-                return alike
-            elements = np.concatenate([sets[o] for o in others])
-            held = sets[i][np.minimum(np.searchsorted(sets[i], elements), sizes[i] - 1)] == elements
-            shared = np.add.reduceat(held.astype(np.int64), np.r_[0, np.cumsum(sizes[others])[:-1]])
-            return shared / (sizes[i] + sizes[others] - shared)
-
-        links = spanning_links(len(ids), jaccard, percent / 100)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["component", "id"], ignore_index=True)
+        ids, links = rows["id"].to_numpy(), []
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        for first, end in _runs(rows["component"].to_numpy()):
+            links.extend((ids[first + a], ids[first + b]) for a, b in spanning_links(end - first, _jaccard(sets[first:end]), percent / 100))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
 
@@ -171,13 +186,16 @@ def near_copies(texts: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     heads = stored(full.join(heads, ["id", "low", "high"]).dropDuplicates(["id"]).select("id", "n_shingles", "signature"), "class-heads")
     groups = components(candidate_links(heads, percent / 100))
     # A group whose sets exceed one piece is compared piece by piece with itself.
-    weights = heads.join(groups, "id").groupBy("component").agg(F.ceil(F.sum("n_shingles") * 8 / PIECE_BYTES).cast("int").alias("pieces"))
+    weights = heads.join(groups, "id").groupBy("component").agg(F.ceil(F.sum("n_shingles") * 8 / TASK_BYTES).cast("int").alias("pieces"))
     members = stored(groups.join(weights, "component"), "candidates")
     sets = (texts.join(members, "id").select("id", "component", "pieces", "text")
             .mapInArrow(_full_sets(k), "id long, component long, pieces int, shingles binary"))
+    tasks = max(1, (members.join(heads, "id").agg(F.sum("n_shingles")).first()[0] or 0) * 8 // TASK_BYTES)
     own = F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
-    links = sets.withColumn("pair", F.explode(pairs)).groupBy("component", "pair").applyInPandas(_linked(percent), "a long, b long")
+    task = F.when(F.col("pieces") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
+        F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")))
+    links = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).withColumn("task", task)
+             .groupBy("task").applyInPandas(_linked(percent), "a long, b long"))
     # Different texts under one id are one document.
     same = classed.groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b").select("id", "a")
     same = classed.join(same, "id").select("a", F.col("class").alias("b"))
