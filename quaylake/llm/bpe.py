@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quaylake.llm.tables import read_table
 
+VOCABULARY = "word_bpe_49k.json"  # file that the jobs use
 # The split pattern of the vocabulary: English clitics, letters, single digits, others.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACES = regex.compile(r"\s+")
@@ -218,7 +219,7 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     ``tokenizers`` is the folder of vocabulary files, by default the one that
     the environment variable TOKENIZER_DIR names.
     """
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
     encoded = encode(read_table(spark, folder, "documents"), path, decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

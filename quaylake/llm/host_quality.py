@@ -114,10 +114,9 @@ def judge_documents(measured: DataFrame, hosts: DataFrame, host: str = "source")
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    named = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text").alias("text"), F.col("source").alias("source"))
-    measured = measure(named)
-    hosts = host_verdicts(measured.drop("_row", "text"))
-    return judge_documents(measured, hosts).filter("kept").select("_row.*")
+    named = docs.select(F.struct(*docs.columns).alias("_row"), "text", "source")
+    measured = stored(measure(named).drop("text"), "measured-documents")
+    return judge_documents(measured, host_verdicts(measured)).filter("kept").select("_row.*")
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:

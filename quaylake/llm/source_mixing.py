@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaylake.llm.tables import WORD, read_table, stored
+from quaylake.llm.tables import WORD, numbered, read_table, stored
 
 # Rows that one shard of equally long documents holds, about.
 SHARD_ROWS = 50_000
@@ -145,9 +145,22 @@ def document_sizes(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
-def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix all documents: sources weigh 3, 1, 2 in turn and share 150% of all words,
-    none above twice its own size."""
-    sized = stored(document_sizes(read_table(spark, folder, "documents")), "mix-sizes")
+def mixed(sized: DataFrame) -> DataFrame:
+    """Mix with the standard weights: sources weigh 3, 1, 2 in turn and share 150% of
+    all words, none above twice its own size."""
+    sized = stored(sized, "mix-sizes")
     targets = stored(cycled_targets(sized, [3, 1, 2], share=1.5, most=2.0), "mix-targets")
     return mix_to_targets(sized, targets)
+
+
+def mixed_copies(docs: DataFrame) -> DataFrame:
+    """The documents, each as often as the mix takes it, with columns as they were."""
+    rows = numbered(docs)
+    sized = document_sizes(rows.select(F.col("row_id").alias("doc_id"), "row.source", "row.text"))
+    taken = mixed(sized).filter("taken > 0").select(F.col("doc_id").alias("row_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    return (rows.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document enter the standard mix."""
+    return mixed(document_sizes(read_table(spark, folder, "documents")))
