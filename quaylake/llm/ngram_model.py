@@ -11,18 +11,16 @@ Words are 48-bit hashes; two words in some millions may share one.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.llm.byte_text import byte_slices, lower_ascii, mix, words
+from quaylake.llm.hash_tables import MappedTable, bucket_of, pack, summed, unpack, write_table
 from quaylake.llm.tables import read_table
 from quaylake.session import new_run_dir
 
@@ -54,32 +52,6 @@ def pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(mix(contexts) + tokens)
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of 64-bit keys: ranges, so buckets in order hold sorted keys."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
-def pack(columns: list[np.ndarray]) -> bytes:
-    """Columns byte by byte: the upper bytes of sorted or small numbers compress well."""
-    return b"".join(np.ascontiguousarray(c.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes() for c in columns)
-
-
-def unpack(data: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(columns, 6, -1)
-    wide = np.zeros((columns, planes.shape[2], 8), np.uint8)
-    wide[:, :, :6] = planes.transpose(0, 2, 1)
-    return wide.view("<u8")[:, :, 0]
-
-
-def summed(rows: np.ndarray, keys: int) -> np.ndarray:
-    """Sum the rows (as columns of the array) with equal first ``keys`` numbers, sorted by these."""
-    if not rows.shape[1]:
-        return rows
-    rows = rows[:, np.lexsort(rows[:keys][::-1])]
-    first = np.flatnonzero(np.r_[True, (rows[:keys, 1:] != rows[:keys, :-1]).any(axis=0)])
-    return np.concatenate([rows[:keys, first], np.add.reduceat(rows[keys:], first, axis=1)])
-
-
 def _dealt(table: str, rows: np.ndarray, target: np.ndarray) -> Iterator[tuple]:
     order = np.argsort(target, kind="stable")
     rows, target = rows[:, order], target[order]
@@ -111,34 +83,6 @@ def _count(buckets: int):
     return run
 
 
-def write_table(folder: str, fields: dict[str, str], columns: list[np.ndarray]) -> str:
-    """Write columns one after another to a new file; returns its address and length."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    files, name = fs.FileSystem.from_uri(path)
-    files.create_dir(name.rpartition("/")[0])
-    with files.open_output_stream(name) as out:
-        for kind, column in zip(fields.values(), columns):
-            out.write(np.ascontiguousarray(column.astype(kind)))
-    return f"{path}:{len(columns[0])}"
-
-
-def map_table(address: str, fields: dict[str, str]) -> dict[str, np.ndarray]:
-    """Map a written table into memory; a file of a remote store is fetched first."""
-    path, _, n = address.rpartition(":")
-    files, name = fs.FileSystem.from_uri(path)
-    n, at, columns = int(n), 0, {}
-    if not isinstance(files, fs.LocalFileSystem):
-        local = tempfile.TemporaryFile()  # has no name, so it goes with the task
-        with files.open_input_stream(name) as source:
-            while part := source.read(1 << 24):
-                local.write(part)
-        name = local
-    for field, kind in fields.items():
-        columns[field] = np.memmap(name, kind, "r", at, (n,)) if n else np.zeros(0, kind)
-        at += n * np.dtype(kind).itemsize
-    return columns
-
-
 def _merge_pairs(folder: str, buckets: int):
     """Write a bucket's pairs; pass on what they say of their contexts and words."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -204,28 +148,6 @@ def train(texts: DataFrame) -> dict:
             "word_discounts": off, "freed": freed, "pair_discounts": discounts(counts)}
 
 
-class MappedTable:
-    """The files of one table, looked up as one."""
-
-    def __init__(self, addresses: list[str], fields: dict[str, str]):
-        self.fields = list(fields)[1:]
-        files = [map_table(a, fields) for a in addresses]
-        self.files = sorted((f for f in files if len(f["key"])), key=lambda f: int(f["key"][0]))
-        self.first = np.array([f["key"][0] for f in self.files], np.uint64)
-
-    def look_up(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The numbers of each key; 0 where it is missing."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(self.fields), len(distinct)))
-        cuts = np.r_[np.searchsorted(distinct, self.first), len(distinct)]
-        for file, a, b in zip(self.files, cuts, cuts[1:]):
-            if a < b:
-                at = np.minimum(np.searchsorted(file["key"], distinct[a:b]), len(file["key"]) - 1)
-                here = file["key"][at] == distinct[a:b]
-                found[:, a:b] = [np.where(here, file[f][at], 0) for f in self.fields]
-        return list(found[:, back])
-
-
 def _score(model: dict):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {name: MappedTable(files, TABLES[name]) for name, files in model["files"].items()}
@@ -233,9 +155,9 @@ def _score(model: dict):
         for batch in batches:
             for first, end, data, bounds in byte_slices(batch.column("text")):
                 context, token, at = token_pairs(data, bounds)
-                count, contexts = tables["words"].look_up(token)
-                pair, = tables["pairs"].look_up(pair_keys(context, token))
-                total, *times = tables["contexts"].look_up(context)
+                count, contexts = (x.astype(float) for x in tables["words"].look_up(token))
+                pair, = (x.astype(float) for x in tables["pairs"].look_up(pair_keys(context, token)))
+                total, *times = (x.astype(float) for x in tables["contexts"].look_up(context))
                 # Words by how many different contexts they follow; what the
                 # discounts free goes to all words alike.
                 off = model["word_discounts"]
