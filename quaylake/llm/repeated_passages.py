@@ -35,8 +35,9 @@ from quaylake.session import new_run_dir
 LENGTH = 50  # bytes of a string that must not repeat
 ANCHOR = 20  # bytes of an anchor; every string holds LENGTH - ANCHOR + 1 of them
 BUCKET_BYTES = 12 << 20  # text behind one bucket, about
-HELD = 2_000_000  # anchors or passage bytes (by 16) that a task holds before it passes them on
-SORTED = 1 << 20  # bytes of passages sorted at once, unless one anchor has more
+HELD = 1_000_000  # anchors or passage bytes (by 16) that a task holds before it passes them on
+SLICE = 1 << 19  # bytes of text handled at once, unless one text has more
+SORTED = 1 << 19  # bytes of passages sorted at once, unless one anchor has more
 BASE = 0x9E3779B97F4A7C15
 SIGN = np.uint64(1 << 63)  # makes the order of signed ids that of unsigned numbers
 ANCHORS = {"key": "u8"}
@@ -84,8 +85,14 @@ def passage_keys(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.nda
 
 
 def gathered(data: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The stretches of ``data``, one after another."""
-    return data[np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)]
+    """The stretches of ``data``, one after another; about a megabyte is copied at once."""
+    ends = np.r_[0, np.cumsum(lengths)]
+    out, a = np.empty(ends[-1], data.dtype), 0
+    while a < len(first):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + (1 << 20), "right")) - 1)
+        out[ends[a]:ends[b]] = data[np.arange(ends[b] - ends[a]) + np.repeat(first[a:b] - ends[a:b] + ends[a], lengths[a:b])]
+        a = b
+    return out
 
 
 def names(columns: list[np.ndarray]) -> tuple[np.ndarray, int]:
@@ -178,7 +185,7 @@ def _extremes(rows: np.ndarray) -> np.ndarray:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Slices of the texts that have an id, with the ids as ordered numbers."""
     for batch in batches:
-        for first, end, data, bounds in byte_slices(batch.column("text")):
+        for first, end, data, bounds in byte_slices(batch.column("text"), SLICE):
             yield data, bounds, batch.column("id")[first:end].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ SIGN
 
 
@@ -289,7 +296,7 @@ def _cut(anchor_files: list[str], passage_files: list[str]):
         for batch in batches:
             known = batch.column("id").is_valid().to_numpy(zero_copy_only=False)
             ids = batch.column("id").fill_null(0).to_numpy().view(np.uint64) ^ SIGN
-            for top, end, data, bounds in byte_slices(batch.column("text")):
+            for top, end, data, bounds in byte_slices(batch.column("text"), SLICE):
                 _, first, last, row, key = _shared_passages(anchors, data, bounds)
                 edges = np.zeros(len(data) + 1, np.int64)
                 number, own = np.uint64(0), ids[top:end][row]
