@@ -26,7 +26,7 @@ from quaylake.session import new_run_dir
 
 START, END = np.uint64(1), np.uint64(2)
 BUCKET_BYTES = 12 << 20  # text whose pairs fill one bucket, about
-MOST_PAIRS = 3_000_000  # pairs that a task holds before it passes them on
+MOST_PAIRS = 1_000_000  # pairs that a task holds before it passes them on
 # Fields of the model's tables: hashes first, then numbers per hash.
 PAIRS = {"key": "u8", "count": "u4"}
 CONTEXTS = {"key": "u8", "total": "u8", "ones": "u4", "twos": "u4", "more": "u4"}

@@ -35,9 +35,9 @@ from quaylake.session import new_run_dir
 LENGTH = 50  # bytes of a string that must not repeat
 ANCHOR = 20  # bytes of an anchor; every string holds LENGTH - ANCHOR + 1 of them
 BUCKET_BYTES = 12 << 20  # text behind one bucket, about
-HELD = 1_000_000  # anchors or passage bytes (by 16) that a task holds before it passes them on
-SLICE = 1 << 19  # bytes of text handled at once, unless one text has more
-SORTED = 1 << 19  # bytes of passages sorted at once, unless one anchor has more
+HELD = 400_000  # anchors or passage bytes (by 16) that a task holds before it passes them on
+SLICE = 1 << 18  # bytes of text handled at once, unless one text has more
+SORTED = 1 << 18  # bytes of passages sorted at once, unless one anchor has more
 BASE = 0x9E3779B97F4A7C15
 SIGN = np.uint64(1 << 63)  # makes the order of signed ids that of unsigned numbers
 ANCHORS = {"key": "u8"}
