@@ -168,15 +168,21 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
         [("bucket", pa.int32()), ("data", pa.binary()), ("texts", pa.binary()), ("path", pa.string())]))
 
 
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+
+
 def _runs(keys: np.ndarray) -> list[tuple[int, int]]:
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
+    """Bounds of the few runs of equal keys."""
+    starts = _starts(keys).tolist()
+    return list(zip(starts, [*starts[1:], len(keys)]))
 
 
 def _extremes(rows: np.ndarray) -> np.ndarray:
     """Key, smallest and largest id of the rows with each key, sorted."""
     rows = rows[:, np.argsort(rows[0], kind="stable")]
-    first = np.array([a for a, _ in _runs(rows[0])], np.int64)
+    first = _starts(rows[0])
     if not len(first):
         return rows
     return np.stack([rows[0, first], np.minimum.reduceat(rows[1], first), np.maximum.reduceat(rows[2], first)])
@@ -264,10 +270,11 @@ def _sort_passages(buckets: int):
         rows, texts = _distinct([unpack(d, 4) for d in group["data"]], [np.frombuffer(t, np.uint8) for t in group["texts"]])
         lengths = rows[3].astype(np.int64)
         ends, found, first = np.r_[0, np.cumsum(lengths)], [], 0
-        anchors = _runs(rows[0])
-        for i, (_, end) in enumerate(anchors):
-            if i + 1 < len(anchors) and ends[anchors[i + 1][1]] - ends[first] <= SORTED:
-                continue
+        anchors = np.r_[_starts(rows[0]), len(lengths)]
+        while first < len(lengths):
+            # As many whole anchors as fit, one at least.
+            fitting = np.searchsorted(ends[anchors], ends[first] + SORTED, "right") - 1
+            end = int(anchors[max(fitting, np.searchsorted(anchors, first, "right"))])
             least = least_ids(texts[ends[first]:ends[end]], lengths[first:end], rows[2, first:end])
             starts = lengths[first:end] - LENGTH + 1
             owner = np.repeat(np.arange(first, end), starts)
