@@ -72,7 +72,8 @@ def passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])] & inside
     last = np.r_[(anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | ~inside[1:], True] & inside
     first, last = np.flatnonzero(new), np.flatnonzero(last)
-    return hashes[anchor[first]], first, last, row[first]
+    # Anchors have low hashes; mixed anew, they spread over all buckets.
+    return mix(hashes[anchor[first]]), first, last, row[first]
 
 
 def passage_keys(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
