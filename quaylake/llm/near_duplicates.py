@@ -27,7 +27,7 @@ from quaylake.llm.tables import numbered, read_table, stored
 
 POSITIONS = 64  # values of a signature
 TREES = 12  # a pair of similarity 0.8 shares no root node with a chance of 0.2 ** 12
-BRANCHES = 3  # positions by which a large node splits
+BRANCHES = 2  # positions by which a large node splits
 LEAF = 300  # members of a node that needs no split
 LEVELS = 4
 TASK_ROWS = 20_000  # signatures that a task compares: many small nodes, or a piece of a large one
@@ -84,8 +84,11 @@ def _branch(positions_of_root: bool):
                 chosen = np.stack([mix(node + np.uint64(i + 1)) % np.uint64(POSITIONS) for i in range(BRANCHES)], 1).astype(np.int64)
             value = np.take_along_axis(signature, chosen, 1)
             child = mix(mix(node[:, None] + chosen.astype(np.uint64)) ^ value)
+            # Members of the node that splits, to tell whether splitting helps.
+            parent = np.zeros(len(node), np.int64) if positions_of_root else batch.column("n").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(child.ravel().view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), child.shape[1]))], ["node", "id"])
+                [pa.array(child.ravel().view(np.int64)),
+                 *(pa.array(np.repeat(x, child.shape[1])) for x in (batch.column("id").to_numpy(), parent))], ["node", "id", "parent"])
     return run
 
 
@@ -116,17 +119,21 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     in the pieces join up.
     """
     leaves = None
-    nodes = classes.select("id", "signature").mapInArrow(_branch(True), "node long, id long")
+    nodes = classes.select("id", "signature").mapInArrow(_branch(True), "node long, id long, parent long")
     for level in range(LEVELS):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
         sized = stored(nodes.join(sizes, "node"), "nodes")
         last = level == LEVELS - 1
-        small = sized if last else sized.filter(F.col("n") <= LEAF)
+        # A child with most of its parent's members is a group of near copies:
+        # comparing them is cheap, splitting them further is not.
+        splits = (F.col("n") > LEAF) & ((F.col("parent") == 0) | (2 * F.col("n") <= F.col("parent"))) & F.lit(not last)
+        small = sized.filter(~splits)
         leaves = small if leaves is None else leaves.unionByName(small)
-        large = sized.filter(F.col("n") > LEAF)
+        large = sized.filter(splits)
         if last or large.isEmpty():
             break
-        nodes = large.join(classes, "id").select("id", "node", "signature").mapInArrow(_branch(False), "node long, id long")
+        nodes = large.join(classes, "id").select("id", "node", "n", "signature").mapInArrow(
+            _branch(False), "node long, id long, parent long")
     tasks = max(1, leaves.count() // TASK_ROWS)
     piece = F.xxhash64("node", F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("n") / TASK_ROWS)))
     task = F.when(F.col("n") <= TASK_ROWS, F.pmod(F.xxhash64("node"), F.lit(tasks))).otherwise(piece)
