@@ -9,7 +9,7 @@ in two tables of character pairs; everything runs in SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylake.llm.tables import numbered, read_table, stored
@@ -83,18 +83,21 @@ def character_pairs(strings: DataFrame) -> DataFrame:
 def train(samples: DataFrame) -> DataFrame:
     """pair and ratio: log-likelihood ratio of the second character after the first.
 
-    Half a count is added to every pair of the alphabet, so unseen ones have a ratio too.
+    A character's rate after another one leans on its rate overall, so rare and
+    unseen pairs have a ratio too.
     """
     spark = samples.sparkSession
     letters = F.split(F.lit(ALPHABET), "")
     every = spark.range(1).select(F.explode(letters).alias("first")).select(
-        "first", F.explode(letters).alias("second")).select("first", F.concat("first", "second").alias("pair"))
+        "first", F.explode(letters).alias("second")).withColumn("pair", F.concat("first", "second"))
     counts = character_pairs(samples).groupBy("pair").agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("random"), F.count(F.when(F.col("label") == 0, 1)).alias("plain"))
-    counted = every.join(counts, "pair", "left").fillna(0)
-    totals = counted.groupBy("first").agg(F.sum("random").alias("all_random"), F.sum("plain").alias("all_plain"))
-    rate = {k: (F.col(k) + 0.5) / (F.col(f"all_{k}") + 0.5 * len(ALPHABET)) for k in ("random", "plain")}
-    return counted.join(totals, "first").select("pair", F.log(rate["random"] / rate["plain"]).alias("ratio"))
+    rates = every.join(counts, "pair", "left").fillna(0)
+    for kind in ("random", "plain"):
+        after, overall = (F.sum(kind).over(Window.partitionBy(c)) for c in ("first", "second"))
+        share = (overall + 0.5) / (F.sum(kind).over(Window.partitionBy()) + 0.5 * len(ALPHABET))
+        rates = rates.withColumn(f"{kind}_rate", (F.col(kind) + 5 * share) / (after + 5))
+    return rates.select("pair", F.log(F.col("random_rate") / F.col("plain_rate")).alias("ratio"))
 
 
 def random_strings(values: DataFrame, model: DataFrame, least_ratio: float = 12.0) -> DataFrame:

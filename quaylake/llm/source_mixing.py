@@ -60,12 +60,12 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     everything = int(sizes @ counts)
     if budget >= everything or not len(sizes):
         return counts
-    # Deal out all but one largest document's worth in proportion, longest
+    # Deal out all but one largest document's worth in proportion, shortest
     # first, carrying what rounding leaves over to the next length.
     taken = np.zeros_like(counts)
     share = max(0, budget - int(sizes.max())) / everything
     due = 0.0
-    for i in np.argsort(-sizes):
+    for i in np.argsort(sizes):
         due += share * sizes[i] * counts[i]
         taken[i] = min(counts[i], int(due // sizes[i]))
         due -= taken[i] * sizes[i]
