@@ -4,24 +4,25 @@ Layout under one root folder (any Hadoop-compatible URI)::
 
     <root>/curated/<dataset>      Parquet, partitioned by the dataset's columns
     <root>/quarantine/<dataset>   Parquet, partitioned by _batch_id
-    <root>/staging/<uuid>         one-off copies written during an upsert
+    <root>/staging/<uuid>         copies that an upsert writes and removes
+    <root>/upserts/<dataset>      log of staged and applied copies
 
 Every curated table is registered in the session catalog under
 ``<database>.<dataset>``.
 
 An upsert without a transactional table format: the rows a merge produces for
-the partitions it touches are staged first, so the final write never reads the
-files it replaces, then written back with dynamic partition overwrite.
-Partitions left with no rows are overwritten with nothing through Spark's own
-``INSERT OVERWRITE ... PARTITION``.  This assumes one writer per table and is
-not atomic: a reader can see a half-applied batch, and a crash mid-write is
-repaired by running the same batch again, which is idempotent.
+the partitions it touches are staged first, and a log notes that the copy is
+complete.  Only then are the table's files replaced, and the log notes the end.
+The next upsert of a table first finishes a copy whose end is missing, so a stop
+at any point loses no rows; running the stopped batch again is idempotent.  This
+assumes one writer per table, and a reader can see a half-applied batch.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,42 +131,69 @@ class Lakehouse:
         deleted.  Only partitions that gain, lose or change rows are
         rewritten, and a partition left empty is removed.
         """
+        key, cols, parts = list(ds.key), ds.columns, list(ds.partition_by)
+        src = source.select(*cols)
+        if not src.groupBy(*key).count().filter("count > 1").isEmpty():
+            raise ValueError(f"several source rows have the same {', '.join(key)}: the merge into {ds.name} is ambiguous")
         if not self.exists(ds):
             self.replace(ds, source)
             return
-        key = list(ds.key)
-        cols = ds.columns
+        self.finish_upsert(ds)
         target = self.table(ds)
-        src = source.select(*cols)
         replaced = src.select(*key)
         if delete_keys is not None:
             replaced = replaced.unionByName(delete_keys.select(*key)).distinct()
-        if not ds.partition_by:
-            kept = target.join(replaced, key, "left_anti").select(*cols)
-            staged = self._stage(kept.unionByName(src))
-            staged.write.mode("overwrite").insertInto(self.table_name(ds))
-            self.spark.catalog.refreshTable(self.table_name(ds))
-            return
-        parts = list(ds.partition_by)
-        # Partitions that receive source rows, plus those holding a replaced key now.
-        touched = (src.select(*parts)
-                   .unionByName(target.join(replaced, key, "left_semi").select(*parts))
-                   .distinct()).checkpoint(eager=True)
-        before = target.join(touched, parts, "left_semi").select(*cols)
+        staging = self._staging()
+        before = target
+        if parts:
+            # Partitions that receive source rows, plus those holding a replaced key now.
+            touched = (src.select(*parts)
+                       .unionByName(target.join(replaced, key, "left_semi").select(*parts))
+                       .distinct())
+            touched.write.parquet(f"{staging}/touched")
+            before = target.join(self.spark.read.schema(touched.schema).parquet(f"{staging}/touched"), parts, "left_semi")
         merged = before.join(replaced, key, "left_anti").select(*cols).unionByName(src)
-        staged = self._stage(merged)
-        with dynamic_partition_overwrite(staged.sparkSession):
-            (_balanced(staged.select(*cols), parts).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").insertInto(self.table_name(ds)))
-        # Touched partitions absent from the merge result are now empty.
-        emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti").collect()
-        self._drop_partitions(ds, emptied)
-        self.spark.catalog.refreshTable(self.table_name(ds))
+        merged.write.parquet(f"{staging}/rows")
+        self._log_upsert(ds, staging, applied=False)
+        self._apply(ds, staging)
+        self._log_upsert(ds, staging, applied=True)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
+        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    def finish_upsert(self, ds: Dataset) -> None:
+        """Apply a staged copy again whose upsert stopped before its end."""
+        log = self._upsert_log(ds)
+        open_copies = [] if log is None else log.groupBy("staging").agg(F.max("applied").alias("done")).filter("not done").collect()
+        for row in open_copies:
+            self._apply(ds, row["staging"])
+            self._log_upsert(ds, row["staging"], applied=True)
+
+    def _log_upsert(self, ds: Dataset, staging: str, applied: bool) -> None:
+        (self.spark.range(1).select(F.lit(staging).alias("staging"), F.lit(applied).alias("applied"))
+         .write.mode("append").parquet(f"{self.root}/upserts/{ds.name}"))
+
+    def _upsert_log(self, ds: Dataset) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("staging string, applied boolean").parquet(f"{self.root}/upserts/{ds.name}")
+        except AnalysisException as err:  # no upsert yet
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        path = self._staging()
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def _apply(self, ds: Dataset, staging: str) -> None:
+        """Replace the table's rows, or those of the touched partitions, by a staged copy."""
+        parts = list(ds.partition_by)
+        staged = self.spark.read.schema(ds.typed_schema()).parquet(f"{staging}/rows").select(*ds.columns)
+        if not parts:
+            staged.write.mode("overwrite").insertInto(self.table_name(ds))
+        else:
+            with dynamic_partition_overwrite(staged.sparkSession):
+                (_balanced(staged, parts).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").insertInto(self.table_name(ds)))
+            # Touched partitions absent from the merge result are now empty.
+            touched = self.spark.read.schema(staged.select(*parts).schema).parquet(f"{staging}/touched")
+            self._drop_partitions(ds, touched.join(staged.select(*parts).distinct(), parts, "left_anti").collect())
+        self.spark.catalog.refreshTable(self.table_name(ds))
 
     def _drop_partitions(self, ds: Dataset, partitions) -> None:
         """Overwrite each listed partition with no rows, which removes it."""

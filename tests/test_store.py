@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quaylake.datasets import ORDERS, PRODUCTS
@@ -51,6 +52,36 @@ def test_upsert_twice_equals_once(spark, tmp_root):
     assert sorted(tuple(r) for r in lake.table(ORDERS).collect()) == once
 
 
+@pytest.mark.parametrize("ds", [PRODUCTS, ORDERS], ids=["whole table", "partitions"])
+def test_stopped_write_loses_nothing(spark, tmp_root, monkeypatch, ds):
+    lake = Lakehouse(spark, tmp_root)
+    if ds is PRODUCTS:
+        old = spark.createDataFrame([(i, 1, "A", "a") for i in range(10)], ds.raw_schema)
+        new = spark.createDataFrame([(10, 1, "A", "b")], ds.raw_schema)
+    else:
+        old = orders(spark, [(1, i, 5, "2025-01-01T10:00:00", 1.0, "2025-01-01") for i in range(10)])
+        new = orders(spark, [(1, 10, 5, "2025-01-01T11:00:00", 2.0, "2025-01-01")])
+    lake.upsert(ds, old)
+
+    def stopped(self, ds, staging):
+        # What a stop in the middle of an overwrite leaves behind: old files gone, new ones missing.
+        spark.createDataFrame([], ds.typed_schema()).write.mode("overwrite").parquet(self.curated_path(ds))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Lakehouse, "_apply", stopped)
+        with pytest.raises(RuntimeError):
+            lake.upsert(ds, new)
+    lake.upsert(ds, new)
+    assert sorted(r[ds.key[0]] for r in lake.table(ds).collect()) == list(range(11))
+
+
+def test_repeated_source_keys_are_refused(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    with pytest.raises(ValueError, match="ambiguous"):
+        lake.upsert(PRODUCTS, spark.createDataFrame([(1, 1, "A", "a"), (1, 1, "A", "b")], PRODUCTS.raw_schema))
+
+
 def test_quarantine_counts_tags_and_replays(spark, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     rejects = spark.createDataFrame([(1, "null_x"), (2, "null_x")], "product_id long, reject_reasons string")
