@@ -36,12 +36,14 @@ class Rule:
 
 def parse_timestamp(c: Column) -> Column:
     """Strict parse of ``yyyy-MM-ddTHH:mm:ss`` text; NULL when not exactly that."""
-    return F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
+    exact = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)))
 
 
 def parse_date(c: Column) -> Column:
     """Strict parse of ``yyyy-MM-dd`` text; NULL when not exactly that."""
-    return F.try_to_date(c, DATE_FORMAT)
+    # The parser alone also takes signed years.
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, DATE_FORMAT))
 
 
 def is_blank(c: Column) -> Column:

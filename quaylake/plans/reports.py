@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaylake.functions.money import exact_sum, to_cents
+from quaylake.functions.money import exact_sum
 from quaylake.plans.curated import replays
 from quaylake.plans.rules_sql import not_nan
 from quaylake.plans.loads import (
@@ -114,19 +114,13 @@ def daily_revenue_of(orders: DataFrame) -> DataFrame:
 def cumulative_revenue_of(daily: DataFrame) -> DataFrame:
     """Running revenue by day.  One row per day, so a single ordered window is small."""
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cents = to_cents(F.col("revenue"))
-    nan_seen = F.max(F.isnan("revenue").cast("int")).over(w) > 0
-    running = F.when(nan_seen, F.lit(float("nan"))).otherwise(F.sum(cents).over(w).cast("double"))
-    return daily.select("date", "revenue", running.alias("running_revenue")).orderBy("date")
+    return daily.select("date", "revenue", exact_sum(F.col("revenue"), w).alias("running_revenue")).orderBy("date")
 
 
 def revenue_moving_average_of(daily: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day calendar average; absent days count as zero revenue."""
     w = (Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0))
-    cents = to_cents(F.col("revenue"))
-    nan_seen = F.max(F.isnan("revenue").cast("int")).over(w) > 0
-    total = F.sum(cents).over(w).cast("double")
-    avg = F.when(nan_seen, F.lit(float("nan"))).otherwise(total / F.lit(float(days)))
+    avg = exact_sum(F.col("revenue"), w) / F.lit(float(days))
     return (daily.select("date", avg.alias(f"avg_{days}d"),
                          F.count(F.lit(1)).over(w).cast("int").alias("days_present"))
             .orderBy("date"))
