@@ -3,8 +3,8 @@
 A plain ``row_number`` window sends every row of a group to one task, so a
 flood of rows sharing one key (NULL keys form one group) would pin a third of
 the data on a single core.  ``flag_first`` therefore finds hot groups with a
-pre-aggregated count, spreads each hot group over ``salt_buckets`` tasks by a
-hash of the whole row, ranks inside each bucket, and settles the bucket
+pre-aggregated count, spreads each hot group over as many tasks as its size asks
+for by a hash of the whole row, ranks inside each bucket, and settles the bucket
 winners in a second, tiny window.  Identical rows hash alike, so exact copies
 always meet in one bucket and exactly one of them wins.
 
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 # A group with more rows than this is split across tasks.
 HOT_GROUP_ROWS = 1_000_000
-# Number of tasks a hot group is spread over.
-SALT_BUCKETS = 64
+# Rows of a hot group that one task ranks.
+BUCKET_ROWS = 250_000
+# The largest hot groups are split.  Any further one holds less than this
+# fraction of all rows, which one task can rank.
+HOT_GROUPS = 10_000
 
 FIRST = "_first"
 
@@ -34,7 +37,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], prefix:
 
 def flag_first(df: DataFrame, group_cols: list[str], order: list[Column], *,
                hot_group_rows: int = HOT_GROUP_ROWS,
-               salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add boolean ``_first``: true on exactly one row of each group.
 
     ``order`` lists sort expressions, winner first.  All columns are appended
@@ -44,15 +47,16 @@ def flag_first(df: DataFrame, group_cols: list[str], order: list[Column], *,
     full_order = order + [F.col(c).asc_nulls_last() for c in data_cols]
     row_hash = F.xxhash64(*[F.col(c) for c in data_cols])
 
-    # Hot groups: at most rows / hot_group_rows of them, so broadcasting the
-    # set is bounded by construction.
+    # Only the largest groups are listed, so the broadcast set has a fixed bound.
     prefix = "_hot_"
     hot_keys = (df.groupBy(*group_cols).count()
                 .filter(F.col("count") > hot_group_rows)
-                .select(*[F.col(c).alias(prefix + c) for c in group_cols]))
+                .orderBy(F.desc("count")).limit(HOT_GROUPS)
+                .select(*[F.col(c).alias(prefix + c) for c in group_cols],
+                        F.ceil(F.col("count") / bucket_rows).alias("_buckets")))
     hot_rows = (df.join(F.broadcast(hot_keys), _null_safe_match(df, hot_keys, group_cols, prefix))
                 .drop(*[prefix + c for c in group_cols])
-                .withColumn("_salt", F.pmod(row_hash, F.lit(salt_buckets))))
+                .withColumn("_salt", F.pmod(row_hash, F.col("_buckets"))))
     in_bucket = Window.partitionBy(*group_cols, "_salt").orderBy(*full_order)
     across = Window.partitionBy(*group_cols).orderBy(*full_order)
     winner_salt = (hot_rows.withColumn("_rn", F.row_number().over(in_bucket))
@@ -60,18 +64,18 @@ def flag_first(df: DataFrame, group_cols: list[str], order: list[Column], *,
                    .withColumn("_rn", F.row_number().over(across))
                    .filter(F.col("_rn") == 1)
                    .select(*[F.col(c).alias(prefix + c) for c in group_cols],
-                           F.col("_salt").alias("_winner_salt")))
+                           "_buckets", F.col("_salt").alias("_winner_salt")))
 
     tagged = (df.join(F.broadcast(winner_salt),
                       _null_safe_match(df, winner_salt, group_cols, prefix), "left")
               .drop(*[prefix + c for c in group_cols]))
     salt = F.when(F.col("_winner_salt").isNotNull(),
-                  F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
+                  F.pmod(row_hash, F.col("_buckets"))).otherwise(F.lit(0))
     tagged = tagged.withColumn("_salt", salt)
     rank = F.row_number().over(Window.partitionBy(*group_cols, "_salt").orderBy(*full_order))
     first = (rank == 1) & (F.col("_winner_salt").isNull()
                            | (F.col("_salt") == F.col("_winner_salt")))
-    return tagged.withColumn(FIRST, first).drop("_salt", "_winner_salt")
+    return tagged.withColumn(FIRST, first).drop("_salt", "_buckets", "_winner_salt")
 
 
 def keep_first(df: DataFrame, group_cols: list[str], order: list[Column],

@@ -1,9 +1,8 @@
 """Market-basket mining over the curated order items.
 
-A basket is the set of distinct products of one order.  Frequent sets and
-rules come from Spark ML's parallel FP-Growth, which grows conditional
-pattern trees per item group instead of listing every pair inside every
-basket, so a large basket costs its length, not its length squared.
+A basket is the set of distinct products of one order.  Frequent sets of any
+size and rules come from Spark ML's parallel FP-Growth.  Pairs alone are counted
+directly, without growing larger sets first.
 """
 
 from __future__ import annotations
@@ -57,13 +56,19 @@ def association_rules_of(baskets: DataFrame, min_support: float = 0.01,
 
 
 def pair_counts_of(baskets: DataFrame, min_baskets: int = 100) -> DataFrame:
-    """Unordered product pairs found together in at least ``min_baskets`` baskets."""
-    total = baskets.count()
-    model = _model(baskets, min_baskets, total)
-    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_baskets))
-    ordered = F.array_sort(F.col("items").cast("array<bigint>"))
-    return pairs.select(ordered[0].alias("product_a"), ordered[1].alias("product_b"),
-                        F.col("freq").alias("orders"))
+    """Unordered product pairs found together in at least ``min_baskets`` baskets.
+
+    A pair is at most as frequent as its rarer product, so rare products leave
+    their baskets before pairs are listed.
+    """
+    bought = baskets.select("order_id", F.explode("items").alias("product_id"))
+    common = bought.groupBy("product_id").count().filter(F.col("count") >= min_baskets).select("product_id")
+    left = (bought.join(common, "product_id", "left_semi")
+            .groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items")))
+    firsts = left.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+            .filter(F.col("orders") >= min_baskets))
 
 
 def curated_baskets(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ CURATED_ORDERS_SQL = (
     "WHERE order_id NOT IN (SELECT order_id FROM w)")
 VALID_ORDER_WINNERS_SQL = f"SELECT * FROM ({_TAGGED_ORDERS}) WHERE reject_reasons IS NULL"
 _VALID_PRODUCT_WINNERS = f"SELECT * FROM ({_TAGGED_PRODUCTS}) WHERE reject_reasons IS NULL"
-_PARENTS_AT_ARRIVAL = (
+ITEMS_JUDGED_AT_ARRIVAL = (
     f"ti AS ({_TAGGED_ITEM_ROWS}), "
     "tagged AS (SELECT ti.* REPLACE (CASE WHEN ti.reject_reasons IS NOT NULL THEN ti.reject_reasons "
     f"WHEN NOT (ti.order_id IN (SELECT order_id FROM stored_orders) OR EXISTS (SELECT 1 FROM ({VALID_ORDER_WINNERS_SQL}) o "
@@ -80,15 +80,15 @@ _PARENTS_AT_ARRIVAL = (
     f"({_VALID_PRODUCT_WINNERS}) p "
     "WHERE p.product_id = ti.product_id AND (p.file_time < ti.file_time OR (p.file_time = ti.file_time "
     "AND p.source_file < ti.source_file)))) THEN 'unknown_product_id' END AS reject_reasons) FROM ti)")
-ORDER_ITEM_REJECTS_SQL = f"WITH {_PARENTS_AT_ARRIVAL} SELECT * FROM tagged WHERE reject_reasons IS NOT NULL"
+ORDER_ITEM_REJECTS_SQL = f"WITH {ITEMS_JUDGED_AT_ARRIVAL} SELECT * FROM tagged WHERE reject_reasons IS NOT NULL"
 CURATED_ORDER_ITEMS_SQL = (
-    f"WITH {_PARENTS_AT_ARRIVAL} SELECT id, order_id, user_id, days_since_prior_order, product_id, "
+    f"WITH {ITEMS_JUDGED_AT_ARRIVAL} SELECT id, order_id, user_id, days_since_prior_order, product_id, "
     f"add_to_cart_order, reordered, {timestamp_of('order_timestamp')} AS order_timestamp, {date_of('date')} AS date "
     "FROM tagged WHERE reject_reasons IS NULL "
     "QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_time DESC, source_file DESC) = 1")
 STORED_ORDER_KEYS_SQL = "SELECT DISTINCT order_id FROM stored_orders WHERE order_id IS NOT NULL"
 _ALL_TAGGED = (
-    f"{_PARENTS_AT_ARRIVAL}, allrows AS ("
+    f"{ITEMS_JUDGED_AT_ARRIVAL}, allrows AS ("
     f"SELECT 'products' AS dataset, source_file, file_time, reject_reasons FROM ({_TAGGED_PRODUCTS}) UNION ALL "
     f"SELECT 'orders', source_file, file_time, reject_reasons FROM ({_TAGGED_ORDERS}) UNION ALL "
     "SELECT 'order_items', source_file, file_time, reject_reasons FROM tagged)")
@@ -114,7 +114,7 @@ EMPTIED_DATES_SQL = (
     "SELECT date, count(*) AS rows_before FROM stored_orders "
     f"WHERE date NOT IN (SELECT date FROM ({CURATED_ORDERS_SQL})) GROUP BY date")
 LATE_ORPHANS_SQL = (
-    f"WITH {_PARENTS_AT_ARRIVAL}, fl AS (SELECT order_id, min(file_time) AS order_loaded_time "
+    f"WITH {ITEMS_JUDGED_AT_ARRIVAL}, fl AS (SELECT order_id, min(file_time) AS order_loaded_time "
     f"FROM ({VALID_ORDER_WINNERS_SQL}) GROUP BY order_id) "
     "SELECT t.id, t.order_id, t.source_file, t.file_time AS item_file_time, fl.order_loaded_time FROM tagged t "
     "JOIN fl ON t.order_id = fl.order_id WHERE t.reject_reasons = 'unknown_order_id' "
@@ -144,8 +144,9 @@ def load_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], l
     """Load every version of the raw feeds onto the stored tables, into ``lake``.
 
     Tagged rows are checkpointed once per dataset into the shared checkpoint
-    folder; rejects, counts and the curated table are all read from that copy,
-    and items are judged against the checkpointed parents.
+    folder; rejects, counts and the rows to upsert are all read from that copy,
+    and items are judged against the checkpointed parents.  A file without valid
+    rows is quarantined and reported in ``lake.failed_files``; the others load.
     """
     needed = set(datasets) | ({"orders", "products"} if "order_items" in datasets else set())
     done: dict[str, Replay] = {}
@@ -161,8 +162,12 @@ def load_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], l
         done["order_items"] = Replay(ORDER_ITEMS, rows, None)
     for name in datasets:
         state = done[name]
-        lake.write_rejects(state.dataset, state.rejects, batch_id())
-        lake.replace(state.dataset, state.curated)
+        ds = state.dataset
+        lake.write_rejects(ds, state.rejects, batch_id())
+        lake.report_failed(ds, state.batch_counts().filter(F.col("status") != "loaded").withColumn("batch_id", batch_id()))
+        if state.stored is not None and not lake.exists(ds):
+            lake.replace(ds, state.stored.dropDuplicates(list(ds.key)))
+        lake.upsert(ds, state.written.select(*ds.columns))
     return done
 
 

@@ -6,6 +6,7 @@ Layout under one root folder (any Hadoop-compatible URI)::
     <root>/quarantine/<dataset>   Parquet, partitioned by _batch_id
     <root>/staging/<uuid>         copies that an upsert writes and removes
     <root>/upserts/<dataset>      log of staged and applied copies
+    <root>/failed_files/<dataset> file versions that failed a load gate
 
 Every curated table is registered in the session catalog under
 ``<database>.<dataset>``.
@@ -55,6 +56,16 @@ def _balanced(df: DataFrame, parts) -> DataFrame:
     return df.hint("rebalance", *parts)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class Lakehouse:
     """Curated and quarantine tables of the three datasets under ``root``."""
 
@@ -173,12 +184,7 @@ class Lakehouse:
          .write.mode("append").parquet(f"{self.root}/upserts/{ds.name}"))
 
     def _upsert_log(self, ds: Dataset) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("staging string, applied boolean").parquet(f"{self.root}/upserts/{ds.name}")
-        except AnalysisException as err:  # no upsert yet
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        return read_if_present(self.spark, f"{self.root}/upserts/{ds.name}", "staging string, applied boolean")
 
     def _apply(self, ds: Dataset, staging: str) -> None:
         """Replace the table's rows, or those of the touched partitions, by a staged copy."""
@@ -226,6 +232,18 @@ class Lakehouse:
              .partitionBy(BATCH_ID).parquet(self.quarantine_path(ds)))
         return count
 
+    def report_failed(self, ds: Dataset, versions: DataFrame) -> None:
+        """Note file versions that failed a load gate, one row per ``batch_id``."""
+        with dynamic_partition_overwrite(versions.sparkSession):
+            (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{self.root}/failed_files/{ds.name}"))
+
+    def failed_files(self, ds: Dataset) -> DataFrame | None:
+        """File versions that failed a load gate, with their row counts."""
+        return read_if_present(self.spark, f"{self.root}/failed_files/{ds.name}",
+                               "source_file string, file_time timestamp, raw_rows long, rejected_rows long, "
+                               "valid_rows long, status string, batch_id string")
+
     def rejects(self, ds: Dataset) -> DataFrame | None:
         """All stored rejects of a dataset, batches' columns merged by name."""
         path = self.quarantine_path(ds)

@@ -48,7 +48,7 @@ def test_salted_path_equals_plain_window(spark):
         rows.append((key, rng.choice(["t1", "t2", None, "junk"]), rng.randint(0, 3)))
     df = spark.createDataFrame(rows, "k long, ts string, v long")
     order = [F.col("ts").desc_nulls_last()]
-    salted = flag_first(df, ["k"], order, hot_group_rows=10, salt_buckets=7)
+    salted = flag_first(df, ["k"], order, hot_group_rows=10, bucket_rows=70)
     winners = {(r.k, r.ts, r.v) for r in salted.filter("_first").collect()}
     plain = (df.withColumn("_rn", F.row_number().over(
         Window.partitionBy("k").orderBy(F.col("ts").desc_nulls_last(), F.col("k").asc_nulls_last(),

@@ -36,6 +36,6 @@ def test_every_row_is_loaded_or_rejected_once(spark, rows):
     winners = tagged.filter(F.col("reject_reasons").isNull())
     assert winners.groupBy("source_file", "order_id").count().filter("count > 1").count() == 0
     assert state.curated.groupBy("order_id").count().filter("count > 1").count() == 0
-    shuffled = replay(ORDERS, raw.repartition(3, "total_amount"), None, hot_group_rows=1, salt_buckets=2)
+    shuffled = replay(ORDERS, raw.repartition(3, "total_amount"), None, hot_group_rows=1, bucket_rows=1)
     assert bag(shuffled.curated) == bag(state.curated)
     assert bag(shuffled.rejects) == bag(state.rejects)

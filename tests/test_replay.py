@@ -73,7 +73,7 @@ def test_replay_equals_sequential_loads(spark, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     sequential(spark, lake, raw, stored)
     r = replay_all(raw, {"products": stored["products"], "orders": None, "order_items": None},
-                   hot_group_rows=1, salt_buckets=3)
+                   hot_group_rows=1, bucket_rows=1)
     for ds in (PRODUCTS, ORDERS, ORDER_ITEMS):
         assert as_set(r[ds.name].curated) == as_set(lake.table(ds)), ds.name
         stored_rejects = lake.rejects(ds).drop("_batch_id")
