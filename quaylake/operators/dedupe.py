@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 HOT_GROUP_ROWS = 1_000_000
 # Rows of a hot group that one task ranks.
 BUCKET_ROWS = 250_000
-# The largest hot groups are split.  Any further one holds less than this
-# fraction of all rows, which one task can rank.
+# So many of the largest hot groups are split.  Any further one holds at most a
+# ten-thousandth of all rows, which one task ranks.
 HOT_GROUPS = 10_000
 
 FIRST = "_first"

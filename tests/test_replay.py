@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quaylake.datasets import ORDER_ITEMS, ORDERS, PRODUCTS
 from quaylake.plans.batch import load_batch
+from quaylake.plans.loads import load_feeds
 from quaylake.plans.replay import batch_id, replay_all
 from quaylake.sources.store import Lakehouse
 
@@ -137,3 +138,13 @@ def test_item_partition_moves_follow_the_upserts(spark, tmp_path):
     hist = _key_history(r.order_items)
     rows = hist.filter(F.col("_prev").isNotNull() & ~F.col("date").eqNullSafe(F.col("_prev.date"))).collect()
     assert [(x.id, str(x._prev.date), str(x.date)) for x in rows] == [(6, "2025-01-10", "2025-01-11")]
+
+
+def test_bulk_load_reports_the_file_without_valid_rows_and_loads_the_others(spark, tmp_root):
+    raw, stored = feeds(spark)
+    lake = Lakehouse(spark, f"{tmp_root}/lake")
+    load_feeds(raw, {"products": stored["products"], "orders": None, "order_items": None}, lake, ("orders",))
+    failed = lake.failed_files(ORDERS).collect()
+    assert "raw/orders/o4.csv" in {r.source_file for r in failed}
+    assert all(r.valid_rows == 0 and r.raw_rows == r.rejected_rows for r in failed)
+    assert lake.table(ORDERS).count() > 0
