@@ -165,9 +165,10 @@ def load_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], l
         ds = state.dataset
         lake.write_rejects(ds, state.rejects, batch_id())
         lake.report_failed(ds, state.batch_counts().filter(F.col("status") != "loaded").withColumn("batch_id", batch_id()))
-        if state.stored is not None and not lake.exists(ds):
-            lake.replace(ds, state.stored.dropDuplicates(list(ds.key)))
-        lake.upsert(ds, state.written.select(*ds.columns))
+        if lake.exists(ds):
+            lake.upsert(ds, state.written.select(*ds.columns))
+        else:  # the first load writes stored and new rows at once
+            lake.replace(ds, state.curated)
     return done
 
 
