@@ -110,7 +110,8 @@ def _compare(cosine: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", ignore_index=True)
         ids, table = group["id"].to_numpy(), group["table"].to_numpy()
-        lengths, found = group["vector"].map(len).to_numpy(), []
+        lengths = group["vector"].map(len).to_numpy()
+        found = [(np.zeros(0, np.int64),) * 2]  # a task may hold no link
         for dimensions in np.unique(lengths):
             rows = np.flatnonzero(lengths == dimensions)
             vectors = unit_vectors(group["vector"].iloc[rows])

@@ -193,6 +193,12 @@ def test_similar_vectors(spark):
     assert all(found[i] == (0, i) for i in range(201, 205))
 
 
+def test_vectors_close_but_not_linked(spark):
+    rows = [(i, [math.cos(a), math.sin(a)]) for i, a in enumerate((0.0, 0.35, 0.7))]
+    found = vector_duplicates.similar_vectors(spark.createDataFrame(rows, "id long, vector array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(i, 0, i) for i in range(3)]
+
+
 def test_bpe_digest_of_real_texts(spark, data_dir):
     found = bpe.encoded_documents(spark, os.path.join(data_dir, "sf0.001"))
     assert found.filter("n_tokens = 0").select("ids_sha256").distinct().count() <= 1
