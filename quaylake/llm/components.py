@@ -44,21 +44,35 @@ def spanning_links(n: int, similarity: Callable[[int, np.ndarray], np.ndarray],
     and by the triangle inequality only items nearly as close can be linked to
     one of them; once these are compared, the whole cluster is done.  Tight
     groups thus take a few comparisons per member, not all pairs.
+    Items that are connected already get no further link, so there are fewer
+    links than items.
     """
     links: list[tuple[int, int]] = []
+    group = np.arange(n)
+
+    def connect(item: int, others: np.ndarray) -> None:
+        new, first = np.unique(group[others], return_index=True)
+        apart = new != group[item]
+        if apart.any():
+            links.extend((int(item), int(o)) for o in others[first[apart]])
+            group[np.isin(group, new[apart])] = group[item]
+
     left = np.arange(n)
     while len(left) > 1:
         leader, others = left[0], left[1:]
         found = similarity(leader, others)
         linked = found >= least
         members = others[linked]
-        links.extend((int(leader), int(m)) for m in members)
+        connect(leader, members)
         if len(members):
             near = others[~linked & (found >= found[linked].min() - (1 - least) - 1e-9)]
-            few, many = (near, members) if len(near) <= len(members) else (members, near)
-            for item in few:
-                hits = many[similarity(item, many) >= least]
-                # Members are connected already: one link to each near item will do.
-                links.extend((int(item), int(h)) for h in (hits[:1] if few is near else hits))
+            near = near[group[near] != group[leader]]
+            if len(near) <= len(members):
+                for item in near:
+                    connect(item, members[similarity(item, members) >= least])
+            else:
+                for item in members:
+                    connect(item, near[similarity(item, near) >= least])
+                    near = near[group[near] != group[leader]]
         left = others[~linked]
     return links
