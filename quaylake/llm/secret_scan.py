@@ -3,8 +3,9 @@
 The patterns find assignments to secret names, access keys and long hexadecimal
 strings.  Other long strings are compared under two Markov models of characters,
 one of random strings and one of ordinary identifiers; a string counts as a secret
-where the first explains it much better.  Both models learn from labelled samples
-in two tables of character pairs; everything runs in SQL functions.
+where the first explains it much better.  Both models learn from the labelled
+strings of ``string_samples``, and the second also from long words of the texts.
+They are two tables of character pairs; everything runs in SQL functions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaylake.llm.string_samples import labelled_strings
 from quaylake.llm.tables import numbered, read_table, stored
 
 # Pattern, group that holds the value, and its least length; in order of kind.
@@ -63,15 +65,16 @@ def scan(rows: DataFrame) -> DataFrame:
     return found.withColumn("others", free)
 
 
-def labelled_samples(scanned: DataFrame, most: int = 20_000) -> DataFrame:
-    """value and label: what the patterns caught (1), and long words of letters alone (0).
+def labelled_samples(scanned: DataFrame, most: int = 4_000) -> DataFrame:
+    """value and label: random strings (1), and ordinary ones (0) with long words of the texts.
 
-    At most ``most`` distinct strings of each label, taken by hash.
+    At most ``most`` distinct words of letters alone, taken by hash, so that they
+    do not outweigh identifiers with digits and signs.  What the patterns caught is
+    left out: it is mostly hexadecimal, or a name that was assigned.
     """
-    caught = scanned.select(F.explode("base.value").alias("value"))
+    made = scanned.sparkSession.createDataFrame(labelled_strings(), "value string, label int")
     plain = scanned.select(F.explode("others.value").alias("value")).filter(F.col("value").rlike("^[A-Z]?[a-z]+$"))
-    return caught.distinct().orderBy(F.xxhash64("value")).limit(most).withColumn("label", F.lit(1)).unionByName(
-        plain.distinct().orderBy(F.xxhash64("value")).limit(most).withColumn("label", F.lit(0)))
+    return made.unionByName(plain.distinct().orderBy(F.xxhash64("value")).limit(most).withColumn("label", F.lit(0)))
 
 
 def character_pairs(strings: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def find_secrets(rows: DataFrame, samples: DataFrame | None = None) -> DataFrame
 
     ``rows`` has a unique row_id and text (NULL: empty).  ``base`` holds the
     patterns' spans and ``spans`` those and the random strings', sorted.
-    Without ``samples`` (value, label) the models learn from the texts themselves.
+    Without ``samples`` (value, label) the models learn from ``labelled_samples``.
     """
     scanned = stored(scan(rows), "secret-scan")
     model = stored(train(samples if samples is not None else labelled_samples(scanned)), "secret-model")

@@ -162,6 +162,22 @@ def test_random_strings_stand_out(spark):
     assert frame.count() == 800 and flagged.filter("label = 1").count() > 190 and flagged.filter("label = 0").isEmpty()
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    # Made-up random strings and identifiers; the default model has seen neither.
+    rng = np.random.default_rng(11)
+    letters = {"base62": secret_scan.ALPHABET[:62], "base64": secret_scan.ALPHABET[:64], "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+               "lower": "abcdefghijklmnopqrstuvwxyz0123456789", "upper_hex": "0123456789ABCDEF"}
+    keys = [(kind, "".join(rng.choice(list(chosen), n))) for kind, chosen in letters.items() for n in (24, 31, 40) for _ in range(20)]
+    names = ["get_user_profile_by_email_address", "/usr/local/share/applications/default", "calculateMonthlyRevenueReport",
+             "AbstractSingletonProxyFactoryBean", "MAX_CONCURRENT_DOWNLOADS_PER_HOST", "how-to-bake-sourdough-bread-at-home",
+             "internationalization", "x86_64-unknown-linux-gnu", "wp-content/uploads/2019/07/sunset-beach", "=" * 40, "x" * 3000]
+    rows = [(i, f"see {s} here") for i, s in enumerate([*(k for _, k in keys), *names])]
+    found = {r["row_id"] for r in secret_scan.find_secrets(spark.createDataFrame(rows, "row_id long, text string")).filter("size(spans) > 0").collect()}
+    by_kind = Counter(kind for i, (kind, _) in enumerate(keys) if i in found)
+    assert all(by_kind[kind] >= 58 for kind in letters)
+    assert not [rows[i] for i in found if i >= len(keys)]
+
+
 def test_url_rules(spark):
     urls = ["https://www.example.com/en/1", "http://A.Example.COM/en/2?x", "http://b.com/fr", "http://c.net/es/1", "http://c.net", None, "no url"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
