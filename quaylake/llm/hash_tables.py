@@ -90,11 +90,3 @@ class MappedTable:
         for file, part, at, here in self._places(distinct):
             found[:, part] = [np.where(here, file[f][at], 0) for f in self.fields]
         return list(found[:, back])
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        """Whether the table has each key."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        found = np.zeros(len(distinct), bool)
-        for _, part, _, here in self._places(distinct):
-            found[part] = here
-        return found[back]

@@ -11,6 +11,8 @@ lowest hash in it, and equal strings have equal anchors.
    a difference cover: it sorts and names the triples at two of three positions,
    recurses on the names, sorts the remaining suffixes by a byte and the rank after
    it, and merges both.  Equal strings are now neighbours and share their smallest id.
+   An anchor in very many places, as in a common footer, may have a new passage in
+   each document; its strings go to tasks one by one, by their own hash, instead.
 3. Every document looks up its passages and drops what a smaller id holds.
 
 Steps exchange sums per distinct anchor or passage, never the places of a frequent one.
@@ -37,10 +39,12 @@ ANCHOR = 20  # bytes of an anchor; every string holds LENGTH - ANCHOR + 1 of the
 BUCKET_BYTES = 12 << 20  # text behind one bucket, about
 HELD = 400_000  # anchors or passage bytes (by 16) that a task holds before it passes them on
 SLICE = 1 << 18  # bytes of text handled at once, unless one text has more
-SORTED = 1 << 18  # bytes of passages sorted at once, unless one anchor has more
+SORTED = 1 << 18  # bytes of passages sorted at once
+MOST_PLACES = SORTED // (2 * LENGTH - ANCHOR)  # of an anchor whose passages are sorted; they fit SORTED
 BASE = 0x9E3779B97F4A7C15
 SIGN = np.uint64(1 << 63)  # makes the order of signed ids that of unsigned numbers
-ANCHORS = {"key": "u8"}
+ANCHORS = {"key": "u8", "kind": "u1"}
+WHOLE, SINGLE = 1, 2  # kinds of anchors: passages stay whole, or go string by string
 PASSAGES = {"key": "u8", "length": "u4", "least": "u8"}
 PARTS = "bucket int, data binary, texts binary, path string"
 
@@ -181,12 +185,13 @@ def _runs(keys: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _extremes(rows: np.ndarray) -> np.ndarray:
-    """Key, smallest and largest id of the rows with each key, sorted."""
+    """Key, smallest and largest id of the rows with each key, sorted, and the sums of further numbers."""
     rows = rows[:, np.argsort(rows[0], kind="stable")]
     first = _starts(rows[0])
     if not len(first):
         return rows
-    return np.stack([rows[0, first], np.minimum.reduceat(rows[1], first), np.maximum.reduceat(rows[2], first)])
+    return np.stack([rows[0, first], np.minimum.reduceat(rows[1], first), np.maximum.reduceat(rows[2], first),
+                     *np.add.reduceat(rows[3:], first, axis=1)])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -207,7 +212,7 @@ def _count_anchors(buckets: int):
 
         for data, bounds, ids in _texts(batches):
             anchor, _, _, row = passages(data, bounds)
-            held.append(_extremes(np.stack([anchor, ids[row], ids[row]])))
+            held.append(_extremes(np.stack([anchor, ids[row], ids[row], np.ones(len(row), np.uint64)])))
             size += held[-1].shape[1]
             if size > HELD:
                 yield passed_on()
@@ -217,19 +222,28 @@ def _count_anchors(buckets: int):
     return run
 
 
-def _shared_anchors(folder: str):
+def _shared_anchors(folder: str, most_places: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        key, least, most = _extremes(np.concatenate([unpack(d, 3) for d in group["data"]], axis=1))
-        return _frame([(0, None, None, write_table(folder, ANCHORS, [key[least != most]]))])
+        key, least, most, places = _extremes(np.concatenate([unpack(d, 4) for d in group["data"]], axis=1))
+        kind = np.where(places > most_places, SINGLE, WHOLE)
+        return _frame([(0, None, None, write_table(folder, ANCHORS, [key[least != most], kind[least != most]]))])
     return run
 
 
 def _shared_passages(anchors: MappedTable, data: np.ndarray, bounds: np.ndarray):
-    """The passages of a slice whose anchor more than one document has."""
+    """The passages of a slice whose anchor more than one document has.
+
+    Those of SINGLE anchors are cut into their strings, marked in the last array.
+    """
     anchor, first, last, row = passages(data, bounds)
-    shared = anchors.holds(anchor)
-    anchor, first, last, row = anchor[shared], first[shared], last[shared], row[shared]
-    return anchor, first, last, row, passage_keys(data, first, last + LENGTH)
+    kind = anchors.look_up(anchor)[0]
+    shared = np.flatnonzero(kind)
+    parts = np.where(kind[shared] == SINGLE, last[shared] - first[shared] + 1, 1)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    shared = np.repeat(shared, parts)
+    single, first = kind[shared] == SINGLE, first[shared] + number
+    last = np.where(single, first, last[shared])
+    return anchor[shared], first, last, row[shared], passage_keys(data, first, last + LENGTH), single
 
 
 def _deal_passages(files: list[str], buckets: int):
@@ -237,15 +251,20 @@ def _deal_passages(files: list[str], buckets: int):
         anchors, held, size = MappedTable(files, ANCHORS), [], 0
 
         def passed_on() -> pa.RecordBatch:
-            rows, texts = _distinct([x for x, _ in held], [t for _, t in held])
+            rows, texts = _distinct([x for x, _, _ in held], [t for _, t, _ in held])
             at, ends = bucket_of(rows[0], buckets), np.r_[0, np.cumsum(rows[3].astype(np.int64))]
-            return _batch([(at[x], pack(list(rows[:, x:y])), texts[ends[x]:ends[y]].tobytes(), None) for x, y in _runs(at)])
+            whole = [(at[x], pack(list(rows[:, x:y])), texts[ends[x]:ends[y]].tobytes(), None) for x, y in _runs(at)]
+            strings = _extremes(np.concatenate([s for _, _, s in held], axis=1))
+            at = bucket_of(strings[0], buckets)
+            return _batch(whole + [(at[x], pack(list(strings[:, x:y])), None, None) for x, y in _runs(at)])
 
         for data, bounds, ids in _texts(batches):
-            anchor, first, last, row, key = _shared_passages(anchors, data, bounds)
+            anchor, first, last, row, key, single = _shared_passages(anchors, data, bounds)
+            strings = _extremes(np.stack([key[single], ids[row[single]], ids[row[single]]]))
+            anchor, first, last, row, key = (x[~single] for x in (anchor, first, last, row, key))
             lengths = last - first + LENGTH
-            held.append((np.stack([anchor, key, ids[row], lengths.astype(np.uint64)]), gathered(data, first, lengths)))
-            size += len(held[-1][1]) // 16
+            held.append((np.stack([anchor, key, ids[row], lengths.astype(np.uint64)]), gathered(data, first, lengths), strings))
+            size += len(held[-1][1]) // 16 + strings.shape[1]
             if size > HELD:
                 yield passed_on()
                 held, size = [], 0
@@ -266,11 +285,19 @@ def _distinct(rows: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _sort_passages(buckets: int):
-    """Smallest ids of a bucket's strings: for each passage, runs of strings with one smallest id."""
+    """Smallest ids of a bucket's strings: for each passage, runs of strings with one smallest id.
+
+    A string that came by itself is a run of one, and left out if a single document has it.
+    """
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        rows, texts = _distinct([unpack(d, 4) for d in group["data"]], [np.frombuffer(t, np.uint8) for t in group["texts"]])
+        whole = group["texts"].notna()
+        rows, texts = _distinct([np.zeros((4, 0), np.uint64), *(unpack(d, 4) for d in group["data"][whole])],
+                                [np.zeros(0, np.uint8), *(np.frombuffer(t, np.uint8) for t in group["texts"][whole])])
+        key, low, high = _extremes(np.concatenate([np.zeros((3, 0), np.uint64), *(unpack(d, 3) for d in group["data"][~whole])], axis=1))
+        held = low != high
         lengths = rows[3].astype(np.int64)
-        ends, found, first = np.r_[0, np.cumsum(lengths)], [], 0
+        ends, first = np.r_[0, np.cumsum(lengths)], 0
+        found = [np.stack([mix(key[held]), np.ones(held.sum(), np.uint64), low[held]])]
         anchors = np.r_[_starts(rows[0]), len(lengths)]
         while first < len(lengths):
             # As many whole anchors as fit, one at least.
@@ -305,7 +332,7 @@ def _cut(anchor_files: list[str], passage_files: list[str]):
             known = batch.column("id").is_valid().to_numpy(zero_copy_only=False)
             ids = batch.column("id").fill_null(0).to_numpy().view(np.uint64) ^ SIGN
             for top, end, data, bounds in byte_slices(batch.column("text"), SLICE):
-                _, first, last, row, key = _shared_passages(anchors, data, bounds)
+                _, first, last, row, key, _ = _shared_passages(anchors, data, bounds)
                 edges = np.zeros(len(data) + 1, np.int64)
                 number, own = np.uint64(0), ids[top:end][row]
                 while len(first):
@@ -332,12 +359,13 @@ def _cut(anchor_files: list[str], passage_files: list[str]):
     return run
 
 
-def cut_repeats(texts: DataFrame) -> DataFrame:
+def cut_repeats(texts: DataFrame, most_places: int = MOST_PLACES) -> DataFrame:
     """Remove repeated passages: id, n_bytes, kept (the bytes left) and spans (removed runs).
 
     ``texts`` has id (long) and text (NULL: empty), read as UTF-8 bytes.  A removed
     run may begin or end within a character.  Rows with one id do not affect each
-    other; a text without an id neither loses nor removes anything.
+    other; a text without an id neither loses nor removes anything.  Strings around
+    an anchor in more than ``most_places`` places are compared one by one.
     """
     texts = texts.select("id", "text")
     known = texts.filter("id is not null")
@@ -347,7 +375,7 @@ def cut_repeats(texts: DataFrame) -> DataFrame:
     def files(found: DataFrame) -> list[str]:
         return [r["path"] for r in found.select("path").collect()]
 
-    anchors = files(known.mapInArrow(_count_anchors(buckets), PARTS).groupBy("bucket").applyInPandas(_shared_anchors(folder), PARTS))
+    anchors = files(known.mapInArrow(_count_anchors(buckets), PARTS).groupBy("bucket").applyInPandas(_shared_anchors(folder, most_places), PARTS))
     runs = (known.mapInArrow(_deal_passages(anchors, buckets), PARTS).groupBy("bucket").applyInPandas(_sort_passages(buckets), PARTS)
             .groupBy("bucket").applyInPandas(_write_runs(folder), PARTS))
     return texts.mapInArrow(_cut(anchors, files(runs)), "id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")

@@ -8,6 +8,8 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,8 +54,10 @@ def test_drop_near_copies_keeps_columns(docs):
     assert kept.count() == 9  # the base text and its copies leave one row, "one" and "ONE" another
 
 
-def test_repeated_passages(docs, texts):
-    found = {(r["id"], bytes(r["kept"])) for r in repeated_passages.cut_repeats(docs.select(F.col("doc_id").alias("id"), "text")).collect()}
+@pytest.mark.parametrize("most_places", [repeated_passages.MOST_PLACES, 3, 0])
+def test_repeated_passages(docs, texts, most_places):
+    found = {(r["id"], bytes(r["kept"])) for r in repeated_passages.cut_repeats(
+        docs.select(F.col("doc_id").alias("id"), "text"), most_places).collect()}
     want = set()
     for i, t in texts:
         data = (t or "").encode()
@@ -65,6 +69,17 @@ def test_repeated_passages(docs, texts):
     assert found == want
 
 
+def test_common_footer_is_sorted_in_bounded_pieces(tmp_path, monkeypatch):
+    # The steps run without Spark here, so that the pieces can be measured.
+    sizes, sort = [], repeated_passages.least_ids
+    monkeypatch.setattr(repeated_passages, "least_ids", lambda data, *rest: sizes.append(len(data)) or sort(data, *rest))
+    batch = pa.RecordBatch.from_pydict({"id": list(range(8000)), "text": [text(i, 20) + text(7, 40) for i in range(8000)]})
+    counted = pd.concat(b.to_pandas() for b in repeated_passages._count_anchors(1)([batch]))
+    files = repeated_passages._shared_anchors(str(tmp_path), repeated_passages.MOST_PLACES)(counted)["path"].tolist()
+    repeated_passages._sort_passages(1)(pd.concat(b.to_pandas() for b in repeated_passages._deal_passages(files, 1)([batch])))
+    assert sizes and max(sizes) <= repeated_passages.SORTED
+
+
 def test_suffix_order():
     rng = np.random.default_rng(5)
     for n in (*range(12), 40, 301):
