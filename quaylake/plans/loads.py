@@ -41,7 +41,7 @@ from quaylake.plans.rules_sql import (
     timestamp_of,
 )
 from quaylake.session import new_run_dir
-from quaylake.sources.store import Lakehouse
+from quaylake.sources.store import BATCH_ID, Lakehouse
 from quaylake.sources.tables import Tables
 
 ALL = ("products", "orders", "order_items")
@@ -165,10 +165,9 @@ def load_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], l
         ds = state.dataset
         lake.write_rejects(ds, state.rejects, batch_id())
         lake.report_failed(ds, state.batch_counts().filter(F.col("status") != "loaded").withColumn("batch_id", batch_id()))
-        if lake.exists(ds):
-            lake.upsert(ds, state.written.select(*ds.columns))
-        else:  # the first load writes stored and new rows at once
-            lake.replace(ds, state.curated)
+        if not lake.exists(ds) and state.stored is not None:
+            lake.replace(ds, state.stored.dropDuplicates(list(ds.key)))
+        lake.upsert(ds, state.written.withColumn(BATCH_ID, batch_id()))
     return done
 
 

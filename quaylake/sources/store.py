@@ -2,58 +2,50 @@
 
 Layout under one root folder (any Hadoop-compatible URI)::
 
-    <root>/curated/<dataset>      Parquet, partitioned by the dataset's columns
-    <root>/quarantine/<dataset>   Parquet, partitioned by _batch_id
-    <root>/staging/<uuid>         copies that an upsert writes and removes
-    <root>/upserts/<dataset>      log of staged and applied copies
-    <root>/failed_files/<dataset> file versions that failed a load gate
-
-Every curated table is registered in the session catalog under
-``<database>.<dataset>``.
-
-An upsert without a transactional table format: the rows a merge produces for
-the partitions it touches are staged first, and a log notes that the copy is
-complete.  Only then are the table's files replaced, and the log notes the end.
-The next upsert of a table first finishes a copy whose end is missing, so a stop
-at any point loses no rows; running the stopped batch again is idempotent.  This
-assumes one writer per table, and a reader can see a half-applied batch.
+    <root>/tables/<table>/<write>  Parquet files of one write, partitioned; never changed later
+    <root>/lists/<table>           which folders make up the table (``quaylake.sources.folders``)
+    <root>/staging/<write>         rows on their way into an upsert; removed after it
+    <root>/failed_files/<dataset>  file versions that failed a load gate
+
+Every write puts its rows into new folders and then adds a list that names them
+next to the folders it left alone.  Until the list is there, nothing has changed;
+from then on, everything has.  A stopped write therefore needs no repair, and a
+reader sees the table before or after it, never in between.
+
+In the session catalog, ``<database>.<dataset>`` is a view of the newest list, whose
+partitions are registered with their folders.  A DataFrame opened earlier keeps
+reading the folders it was opened on; the last ``KEPT`` states of a table stay.
+There may be one writer per table; a second one fails without damage.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quaylake.datasets import Dataset
 from quaylake.session import dynamic_partition_overwrite
+from quaylake.sources.folders import FolderLists
 
 BATCH_ID = "_batch_id"
+KEPT = 10  # replaced states of a table that open readers may still use
+TARGET_BYTES = 128 << 20  # of a data file
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if hasattr(value, "isoformat") and not isinstance(value, str):
-        kind = "TIMESTAMP" if hasattr(value, "hour") else "DATE"
-        return f"{kind}'{value.isoformat(sep=' ') if kind == 'TIMESTAMP' else value.isoformat()}'"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
-
-
-def _balanced(df: DataFrame, parts) -> DataFrame:
-    """Cluster rows by partition values before a partitioned write.
+def _balanced(df: DataFrame, part: str | None) -> DataFrame:
+    """Cluster rows by partition value before a partitioned write.
 
     A ``rebalance`` lets adaptive execution split a partition value holding a
     large share of the rows over several tasks (and files), instead of one
     task writing it all as ``repartition`` would.
     """
-    if not parts:
-        return df.hint("rebalance")
-    return df.hint("rebalance", *parts)
+    return df.hint("rebalance", part) if part else df.hint("rebalance")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -67,45 +59,42 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
 
 
 class Lakehouse:
-    """Curated and quarantine tables of the three datasets under ``root``."""
+    """Curated and quarantine tables under ``root``.
+
+    A lakehouse opened again on the same root, in this session or another, finds
+    its tables there.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or "quaylake_" + uuid.uuid4().hex[:10]
+        self.lists = FolderLists(spark, f"{self.root}/lists")
+        self._registered: dict[str, int] = {}
+        self._made: set[str] = set()
+        self._replaced: list[tuple[str, int, set[str]]] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
-    # --- names and paths ---------------------------------------------------
+    # --- reading -------------------------------------------------------------
     def table_name(self, ds: Dataset) -> str:
         return f"{self.database}.{ds.name}"
 
-    def curated_path(self, ds: Dataset) -> str:
-        return f"{self.root}/curated/{ds.name}"
-
-    def quarantine_path(self, ds: Dataset) -> str:
-        return f"{self.root}/quarantine/{ds.name}"
-
-    def _staging(self) -> str:
-        return f"{self.root}/staging/{uuid.uuid4().hex}"
-
-    # --- catalog -------------------------------------------------------------
     def exists(self, ds: Dataset) -> bool:
-        return self.spark.catalog.tableExists(self.table_name(ds))
-
-    def register(self, ds: Dataset) -> None:
-        """Create the catalog entry over the table's location and make every
-        partition on storage visible."""
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ds.typed_schema().fields)
-        parts = f"PARTITIONED BY ({', '.join(ds.partition_by)})" if ds.partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(ds)} ({schema}) USING parquet "
-                       f"{parts} LOCATION '{self.curated_path(ds)}'")
-        if ds.partition_by:
-            self.spark.catalog.recoverPartitions(self.table_name(ds))
-        self.spark.catalog.refreshTable(self.table_name(ds))
+        return self.lists.newest(ds.name)[0] > 0
 
     def table(self, ds: Dataset) -> DataFrame:
+        """The curated table, opened by name as it stands now."""
+        self._register(ds)
         return self.spark.table(self.table_name(ds))
 
+    def with_batches(self, ds: Dataset) -> DataFrame:
+        """The curated table with the batch that last wrote each row (NULL: stored before any batch)."""
+        return self.spark.table(self._register(ds))
+
+    def partitions(self, ds: Dataset) -> dict[str, str]:
+        """Folder of each partition, by its name; one unnamed partition if there is no partition column."""
+        return self.lists.newest(ds.name)[1]
+
     def keys(self, ds: Dataset, among: DataFrame | None = None) -> DataFrame | None:
         """Distinct keys of the curated table, or None when it does not exist yet.
 
@@ -126,13 +115,7 @@ class Lakehouse:
     # --- curated writes ----------------------------------------------------
     def replace(self, ds: Dataset, df: DataFrame) -> None:
         """Write ``df`` as the whole table (first load, or a full rebuild)."""
-        rows = df.select(*ds.columns)
-        writer = _balanced(rows, ds.partition_by)
-        w = writer.write.mode("overwrite")
-        if ds.partition_by:
-            w = w.partitionBy(*ds.partition_by)
-        w.parquet(self.curated_path(ds))
-        self.register(ds)
+        self._publish(ds, self._write(ds.name, self._physical(ds, df), self._part(ds)))
 
     def upsert(self, ds: Dataset, source: DataFrame, delete_keys: DataFrame | None = None) -> None:
         """Merge ``source`` (unique keys, typed) into the table by key.
@@ -140,79 +123,146 @@ class Lakehouse:
         Replaces matched rows whole and inserts new keys.  Rows whose key is
         in ``delete_keys`` and not in ``source`` are removed; nothing else is
         deleted.  Only partitions that gain, lose or change rows are
-        rewritten, and a partition left empty is removed.
+        rewritten, and none is left empty.  ``source`` may name its batch in a
+        column ``_batch_id``.
         """
-        key, cols, parts = list(ds.key), ds.columns, list(ds.partition_by)
-        src = source.select(*cols)
-        if not src.groupBy(*key).count().filter("count > 1").isEmpty():
-            raise ValueError(f"several source rows have the same {', '.join(key)}: the merge into {ds.name} is ambiguous")
-        if not self.exists(ds):
-            self.replace(ds, source)
-            return
-        self.finish_upsert(ds)
-        target = self.table(ds)
-        replaced = src.select(*key)
-        if delete_keys is not None:
-            replaced = replaced.unionByName(delete_keys.select(*key)).distinct()
-        staging = self._staging()
-        before = target
-        if parts:
-            # Partitions that receive source rows, plus those holding a replaced key now.
-            touched = (src.select(*parts)
-                       .unionByName(target.join(replaced, key, "left_semi").select(*parts))
-                       .distinct())
-            touched.write.parquet(f"{staging}/touched")
-            before = target.join(self.spark.read.schema(touched.schema).parquet(f"{staging}/touched"), parts, "left_semi")
-        merged = before.join(replaced, key, "left_anti").select(*cols).unionByName(src)
-        merged.write.parquet(f"{staging}/rows")
-        self._log_upsert(ds, staging, applied=False)
-        self._apply(ds, staging)
-        self._log_upsert(ds, staging, applied=True)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
-        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-    def finish_upsert(self, ds: Dataset) -> None:
-        """Apply a staged copy again whose upsert stopped before its end."""
-        log = self._upsert_log(ds)
-        open_copies = [] if log is None else log.groupBy("staging").agg(F.max("applied").alias("done")).filter("not done").collect()
-        for row in open_copies:
-            self._apply(ds, row["staging"])
-            self._log_upsert(ds, row["staging"], applied=True)
-
-    def _log_upsert(self, ds: Dataset, staging: str, applied: bool) -> None:
-        (self.spark.range(1).select(F.lit(staging).alias("staging"), F.lit(applied).alias("applied"))
-         .write.mode("append").parquet(f"{self.root}/upserts/{ds.name}"))
-
-    def _upsert_log(self, ds: Dataset) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.root}/upserts/{ds.name}", "staging string, applied boolean")
-
-    def _apply(self, ds: Dataset, staging: str) -> None:
-        """Replace the table's rows, or those of the touched partitions, by a staged copy."""
-        parts = list(ds.partition_by)
-        staged = self.spark.read.schema(ds.typed_schema()).parquet(f"{staging}/rows").select(*ds.columns)
-        if not parts:
-            staged.write.mode("overwrite").insertInto(self.table_name(ds))
+        key, part = list(ds.key), self._part(ds)
+        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        rows = self._physical(ds, source)
+        rows.write.parquet(staging)
+        try:
+            src = self.spark.read.schema(rows.schema).parquet(staging)
+            most = src.groupBy(*key).count().agg(F.max("count")).first()[0]
+            if most and most > 1:
+                raise ValueError(f"several source rows have the same {', '.join(key)}: the merge into {ds.name} is ambiguous")
+            if not most and delete_keys is None:
+                return
+            if not self.exists(ds):
+                self._publish(ds, self._write(ds.name, src, part))
+                return
+            replaced = src.select(*key)
+            if delete_keys is not None:
+                replaced = replaced.unionByName(delete_keys.select(*key)).distinct()
+            before, kept = self.with_batches(ds), {}
+            if part:
+                # Partitions that receive source rows, plus those holding a replaced key now.
+                touched = [r[0] for r in src.select(part).unionByName(
+                    before.join(replaced, key, "left_semi").select(part)).distinct().collect()]
+                before = before.filter(F.col(part).isin(touched))
+                names = {f"{part}={value}" for value in touched}
+                kept = {name: folder for name, folder in self.partitions(ds).items() if name not in names}
+            merged = before.join(replaced, key, "left_anti").select(*rows.columns).unionByName(src)
+            self._publish(ds, kept | self._write(ds.name, merged, part))
+        finally:
+            self.lists.delete(staging)
+
+    def compact(self, ds: Dataset, target_bytes: int = TARGET_BYTES) -> DataFrame:
+        """Rewrite partitions that lie in more files than their size needs.
+
+        The rows are compared with the old ones before the table switches to the new
+        files.  Returns table_name, partition_date, row_count, files_before and
+        files_after for every partition.
+        """
+        part, folders = self._part(ds), self.partitions(ds)
+        sizes = {name: [n for f, n in self.lists.inside(folder).items() if f.endswith(".parquet")] for name, folder in folders.items()}
+        needed = {name: max(1, math.ceil(sum(files) / target_bytes)) for name, files in sizes.items()}
+        scattered = {name for name, files in sizes.items() if len(files) > needed[name]}
+        if scattered:
+            name = F.concat(F.lit(f"{part}="), F.col(part).cast("string")) if part else F.lit("")
+            rows = self.with_batches(ds)
+            rows = rows.filter(name.isin(*scattered))
+            large = {n: needed[n] for n in scattered if needed[n] > 1}
+            file = F.lit(0).cast("long")
+            if large:
+                files = F.element_at(F.create_map(*[F.lit(x) for item in large.items() for x in item]), name)
+                file = F.pmod(F.xxhash64(*ds.key), F.coalesce(files, F.lit(1)))
+            new = self._write(ds.name, rows.withColumn("_file", file), part, spread=["_file"])
+            rows = rows.drop(part or "")
+            again = self.spark.read.schema(rows.schema).parquet(*new.values())
+            if set(new) != scattered or self._content(again) != self._content(rows):
+                raise RuntimeError(f"{ds.name} changed while its files were rewritten")
+            self._publish(ds, folders | new)
+        after = {n: sum(f.endswith(".parquet") for f in self.lists.inside(folder)) for n, folder in self.partitions(ds).items()}
+        files = self.spark.createDataFrame([(n, len(sizes[n]), after[n]) for n in after], "name string, files_before long, files_after long")
+        day = F.col(part) if part else F.lit(None).cast("date")
+        counts = self.table(ds).groupBy(day.alias("partition_date")).agg(F.count("*").alias("row_count"))
+        named = F.coalesce(F.concat(F.lit(f"{part}="), F.col("partition_date").cast("string")), F.lit(""))
+        return counts.withColumn("name", named).join(files, "name").select(
+            F.lit(ds.name).alias("table_name"), "partition_date", "row_count", "files_before", "files_after")
+
+    @staticmethod
+    def _content(rows: DataFrame) -> tuple:
+        """Number of rows and a sum of their hashes, whatever their order."""
+        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+    @staticmethod
+    def _part(ds: Dataset) -> str | None:
+        return ds.partition_by[0] if ds.partition_by else None
+
+    @staticmethod
+    def _physical(ds: Dataset, rows: DataFrame) -> DataFrame:
+        """The stored columns: the dataset's, and the batch that wrote the row."""
+        batch = F.col(BATCH_ID) if BATCH_ID in rows.columns else F.lit(None).cast("string")
+        return rows.select(*ds.columns, batch.alias(BATCH_ID))
+
+    def _write(self, table: str, rows: DataFrame, part: str | None, spread: list[str] | None = None) -> dict[str, str]:
+        """Write rows to a new folder; the folders of its partitions by name."""
+        folder = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
+        if spread:  # one file for each value, in each partition
+            rows = rows.repartition(*filter(None, [part, *spread])).drop(*spread)
         else:
-            with dynamic_partition_overwrite(staged.sparkSession):
-                (_balanced(staged, parts).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").insertInto(self.table_name(ds)))
-            # Touched partitions absent from the merge result are now empty.
-            touched = self.spark.read.schema(staged.select(*parts).schema).parquet(f"{staging}/touched")
-            self._drop_partitions(ds, touched.join(staged.select(*parts).distinct(), parts, "left_anti").collect())
-        self.spark.catalog.refreshTable(self.table_name(ds))
-
-    def _drop_partitions(self, ds: Dataset, partitions) -> None:
-        """Overwrite each listed partition with no rows, which removes it."""
-        data_cols = [f for f in ds.typed_schema().fields if f.name not in ds.partition_by]
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for row in partitions:
-            spec = ", ".join(f"{p} = {_sql_literal(row[p])}" for p in ds.partition_by)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table_name(ds)} PARTITION ({spec}) "
-                           f"SELECT {empty} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.table_name(ds)} DROP IF EXISTS PARTITION ({spec})")
+            rows = _balanced(rows, part)
+        (rows.write.partitionBy(part) if part else rows.write).parquet(folder)
+        made = {n: f"{folder}/{n}" for n in self.lists.inside(folder) if n.startswith(f"{part}=")} if part else {"": folder}
+        self._made |= set(made.values())
+        return made
+
+    def _publish(self, ds: Dataset, folders: dict[str, str]) -> None:
+        """Make these folders the table, and let go of states no reader should need."""
+        number, before = self.lists.newest(ds.name)
+        self.lists.add(ds.name, number + 1, folders)
+        self._register(ds)
+        self._replaced.append((ds.name, number, set(before.values()) - set(folders.values())))
+        self.remove_replaced(ds, KEPT)
+
+    def remove_replaced(self, ds: Dataset, keep: int = 0) -> None:
+        """Drop all but the last ``keep`` replaced states of a table, once no reader needs them.
+
+        Removes the files that this lakehouse object wrote itself; folders left by
+        earlier runs are for the storage's own clean-up.
+        """
+        for entry in list(self._replaced):
+            table, number, folders = entry
+            if table in (ds.name, self._quarantine(ds)) and number < self.lists.newest(table)[0] - keep:
+                if table == ds.name:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(ds)}_{number}")
+                for folder in folders & self._made:
+                    self.lists.delete(folder)
+                self._replaced.remove(entry)
+
+    # --- catalog -------------------------------------------------------------
+    def _register(self, ds: Dataset) -> str:
+        """Bring the catalog up to the newest list: its table, partitions and the view over them."""
+        number, folders = self.lists.newest(ds.name)
+        state = f"{self.table_name(ds)}_{number}"
+        if self._registered.get(ds.name, 0) == number:  # also where there is no table yet
+            return state
+        part = self._part(ds)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ds.typed_schema().add(BATCH_ID, StringType()).fields)
+        location = f"{self.root}/tables/{ds.name}" if part else folders.get("", "")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {state} ({schema}) USING parquet "
+                       f"{f'PARTITIONED BY ({part})' if part else ''} LOCATION '{location}'")
+        names = sorted(folders) if part else []
+        for i in range(0, len(names), 1000):
+            added = " ".join(f"PARTITION ({part} = '{n.partition('=')[2]}') LOCATION '{folders[n]}'" for n in names[i:i + 1000])
+            self.spark.sql(f"ALTER TABLE {state} ADD IF NOT EXISTS {added}")
+        columns = ", ".join(f"`{c}`" for c in ds.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(ds)} AS SELECT {columns} FROM {state}")
+        self._registered[ds.name] = number
+        return state
 
     # --- quarantine ----------------------------------------------------------
-    def write_rejects(self, ds: Dataset, rejects: DataFrame, batch_id, count: int | None = None) -> int:
+    def write_rejects(self, ds: Dataset, rejects: DataFrame, batch_id: str | Column, count: int | None = None) -> int:
         """Store rejects tagged with their batch id and return how many there were.
 
         ``batch_id`` is a string or a Column (one batch per distinct value).
@@ -220,18 +270,53 @@ class Lakehouse:
         batch never doubles its rejects; new batches add.  Nothing is written,
         and no table created, when there are no rejects.
         """
-        tagged = rejects.withColumn(BATCH_ID, batch_id if not isinstance(batch_id, str)
-                                    else F.lit(batch_id))
+        tagged = rejects.withColumn(BATCH_ID, F.lit(batch_id) if isinstance(batch_id, str) else batch_id)
         count = tagged.count() if count is None else count
-        if count == 0:
-            return 0
-        # The setting must hold in the session that runs the write (inside a
-        # stream that is the micro-batch's own session).
-        with dynamic_partition_overwrite(tagged.sparkSession):
-            (_balanced(tagged, (BATCH_ID,)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BATCH_ID).parquet(self.quarantine_path(ds)))
+        if count:
+            self._replace_rejects(ds, tagged)
         return count
 
+    def _replace_rejects(self, ds: Dataset, tagged: DataFrame, emptied: set[str] = frozenset()) -> None:
+        """Store whole batches, and drop the folders in ``emptied`` that get no rows."""
+        table = self._quarantine(ds)
+        number, before = self.lists.newest(table)
+        after = {n: f for n, f in before.items() if n not in emptied} | self._write(
+            table, tagged.withColumn("batch", self._batch_folder()), "batch")
+        self.lists.add(table, number + 1, after)
+        self._replaced.append((table, number, set(before.values()) - set(after.values())))
+        self.remove_replaced(ds, KEPT)
+
+    @staticmethod
+    def _quarantine(ds: Dataset) -> str:
+        return f"{ds.name}_quarantine"
+
+    @staticmethod
+    def _batch_folder() -> Column:
+        """A name for the batch that needs no escaping."""
+        return F.substring(F.sha2(BATCH_ID, 256), 1, 32)
+
+    def remove_rejects(self, ds: Dataset, mark: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Take rows out of the quarantine; returns them, or None if there is no quarantine.
+
+        ``mark`` adds a boolean column ``unwanted`` to the rejects.  Only batches that
+        lose rows are written again.
+        """
+        rejects = self.rejects(ds)
+        if rejects is None:
+            return None
+        removed = mark(rejects).filter("unwanted").select(*rejects.columns).checkpoint(eager=True)
+        names = {f"batch={r[0]}" for r in removed.select(self._batch_folder()).distinct().collect()}
+        if names:
+            left = mark(rejects).filter(~F.coalesce("unwanted", F.lit(False))).join(
+                removed.select(BATCH_ID).distinct(), BATCH_ID, "left_semi")
+            self._replace_rejects(ds, left.select(*rejects.columns), names)
+        return removed
+
+    def rejects(self, ds: Dataset) -> DataFrame | None:
+        """All stored rejects of a dataset, batches' columns merged by name."""
+        folders = self.lists.newest(self._quarantine(ds))[1]
+        return self.spark.read.option("mergeSchema", "true").parquet(*folders.values()) if folders else None
+
     def report_failed(self, ds: Dataset, versions: DataFrame) -> None:
         """Note file versions that failed a load gate, one row per ``batch_id``."""
         with dynamic_partition_overwrite(versions.sparkSession):
@@ -243,17 +328,3 @@ class Lakehouse:
         return read_if_present(self.spark, f"{self.root}/failed_files/{ds.name}",
                                "source_file string, file_time timestamp, raw_rows long, rejected_rows long, "
                                "valid_rows long, status string, batch_id string")
-
-    def rejects(self, ds: Dataset) -> DataFrame | None:
-        """All stored rejects of a dataset, batches' columns merged by name."""
-        path = self.quarantine_path(ds)
-        try:
-            data = self.spark.read.option("mergeSchema", "true").parquet(path)
-        except Exception as err:  # no batch written yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        # Batch ids are text; re-read with the column declared as such so ids
-        # that look numeric are not turned into numbers.
-        schema = data.drop(BATCH_ID).schema.add(BATCH_ID, "string")
-        return self.spark.read.option("mergeSchema", "true").schema(schema).parquet(path)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaylake.datasets import ORDERS, PRODUCTS
+from quaylake.sources.folders import FolderLists
 from quaylake.sources.store import Lakehouse
 
 
@@ -34,10 +35,8 @@ def test_date_change_moves_row_and_removes_emptied_partition(spark, tmp_root):
     lake.upsert(ORDERS, orders(spark, [(None, 11, 5, "2025-01-05T10:00:00", 3.0, "2025-01-05")]))
     got = sorted((r.order_id, r.order_num, str(r.date)) for r in lake.table(ORDERS).collect())
     assert got == [(10, 1, "2025-01-01"), (11, None, "2025-01-05")]
-    parts = sorted(p for p in os.listdir(lake.curated_path(ORDERS)) if p.startswith("date="))
-    assert parts == ["date=2025-01-01", "date=2025-01-05"]
-    assert sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.table_name(ORDERS)}").collect()) == \
-        ["date=2025-01-01", "date=2025-01-05"]
+    assert sorted(lake.partitions(ORDERS)) == ["date=2025-01-01", "date=2025-01-05"]
+    assert spark.sql(f"SELECT count(*) FROM {lake.table_name(ORDERS)} WHERE date = '2025-01-05'").first()[0] == 1
 
 
 def test_upsert_twice_equals_once(spark, tmp_root):
@@ -53,29 +52,74 @@ def test_upsert_twice_equals_once(spark, tmp_root):
 
 
 @pytest.mark.parametrize("ds", [PRODUCTS, ORDERS], ids=["whole table", "partitions"])
-def test_stopped_write_loses_nothing(spark, tmp_root, monkeypatch, ds):
+@pytest.mark.parametrize("step", ["add", "_register"])
+def test_stopped_upsert_shows_the_old_or_the_new_table(spark, tmp_root, monkeypatch, ds, step):
     lake = Lakehouse(spark, tmp_root)
     if ds is PRODUCTS:
         old = spark.createDataFrame([(i, 1, "A", "a") for i in range(10)], ds.raw_schema)
-        new = spark.createDataFrame([(10, 1, "A", "b")], ds.raw_schema)
+        new = spark.createDataFrame([(9, 2, "A", "b"), (10, 1, "A", "b")], ds.raw_schema)
     else:
         old = orders(spark, [(1, i, 5, "2025-01-01T10:00:00", 1.0, "2025-01-01") for i in range(10)])
-        new = orders(spark, [(1, 10, 5, "2025-01-01T11:00:00", 2.0, "2025-01-01")])
+        new = orders(spark, [(1, i, 5, "2025-01-02T11:00:00", 2.0, "2025-01-02") for i in (9, 10)])
     lake.upsert(ds, old)
 
-    def stopped(self, ds, staging):
-        # What a stop in the middle of an overwrite leaves behind: old files gone, new ones missing.
-        spark.createDataFrame([], ds.typed_schema()).write.mode("overwrite").parquet(self.curated_path(ds))
+    def stopped(*args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(Lakehouse, "_apply", stopped)
-        with pytest.raises(RuntimeError):
+        patched.setattr(FolderLists if step == "add" else Lakehouse, step, stopped)
+        # The first read of the table happens before the stop.
+        patched.setattr(Lakehouse, "with_batches", lambda self, ds: spark.table(f"{self.table_name(ds)}_1"))
+        with pytest.raises(RuntimeError, match="stopped"):
             lake.upsert(ds, new)
+    wanted = range(10) if step == "add" else range(11)
+    assert sorted(r[0] for r in lake.keys(ds).collect()) == list(wanted)
+    assert sorted(r[ds.key[0]] for r in Lakehouse(spark, tmp_root).table(ds).collect()) == list(wanted)
     lake.upsert(ds, new)
     assert sorted(r[ds.key[0]] for r in lake.table(ds).collect()) == list(range(11))
 
 
+def test_open_report_reads_the_table_it_opened(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    lake.upsert(ORDERS, orders(spark, [(1, i, 5, f"2025-01-0{i}T10:00:00", 1.0, f"2025-01-0{i}") for i in (1, 2)]))
+    opened = lake.table(ORDERS)
+    lake.upsert(ORDERS, orders(spark, [(1, 1, 5, "2025-01-02T10:00:00", 9.0, "2025-01-02")]))
+    assert {(r.order_id, r.total_amount) for r in opened.collect()} == {(1, 1.0), (2, 1.0)}
+    assert {(r.order_id, r.total_amount) for r in lake.table(ORDERS).collect()} == {(1, 9.0), (2, 1.0)}
+    # Files that no state needs any more go with the last replaced state.
+    lake.remove_replaced(ORDERS)
+    folders = {os.path.dirname(p) for p, _, names in os.walk(f"{tmp_root}/tables/orders") if any(n.endswith(".parquet") for n in names)}
+    assert len(folders) == 1 and lake.table(ORDERS).count() == 2
+
+
+def test_second_writer_fails_without_damage(spark, tmp_root, monkeypatch):
+    lake, other = Lakehouse(spark, tmp_root), Lakehouse(spark, tmp_root)
+    row = spark.createDataFrame([(1, 1, "A", "a")], PRODUCTS.raw_schema)
+    stale = other.lists.newest(PRODUCTS.name)
+    lake.upsert(PRODUCTS, row)
+    monkeypatch.setattr(other.lists, "newest", lambda table: stale)
+    with pytest.raises(RuntimeError, match="another writer"):
+        other.replace(PRODUCTS, row)
+    assert lake.table(PRODUCTS).count() == 1
+
+
+def test_compacted_tables_hold_the_same_rows_in_fewer_files(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    days = ("2025-01-01", "2025-01-02")
+    rows = [(1, i, 5, f"{days[i % 2]}T10:00:00", float(i), days[i % 2]) for i in range(40)]
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 4)
+    try:
+        lake.replace(ORDERS, orders(spark, rows))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    before = sorted(map(tuple, lake.table(ORDERS).collect()))
+    files = {str(r.partition_date): (r.row_count, r.files_before, r.files_after) for r in lake.compact(ORDERS).collect()}
+    assert files == {d: (20, 5, 1) for d in days}
+    assert sorted(map(tuple, lake.table(ORDERS).collect())) == before
+    assert {(r.files_before, r.files_after) for r in lake.compact(ORDERS).collect()} == {(1, 1)}
+    assert lake.lists.newest("orders")[0] == 2  # the second run wrote nothing
+
+
 def test_repeated_source_keys_are_refused(spark, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     with pytest.raises(ValueError, match="ambiguous"):
@@ -96,7 +140,6 @@ def test_empty_rejects_write_nothing(spark, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     empty = spark.createDataFrame([], "product_id long, reject_reasons string")
     assert lake.write_rejects(PRODUCTS, empty, "b1") == 0
-    assert not os.path.exists(lake.quarantine_path(PRODUCTS))
     assert lake.rejects(PRODUCTS) is None
 
 
