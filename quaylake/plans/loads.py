@@ -139,27 +139,29 @@ def load_all(spark: SparkSession, folder: str, lake: Lakehouse,
     return load_feeds(t.raw_all(), t.stored_all(), lake, datasets)
 
 
+def judge_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], datasets: tuple[str, ...] = ALL) -> dict[str, Replay]:
+    """Judge every version of the raw feeds, checkpointed once per dataset into the shared folder.
+
+    Items are judged against the checkpointed parents, so their feeds are judged too.
+    """
+    needed = set(datasets) | ({"orders", "products"} if "order_items" in datasets else set())
+    done: dict[str, Replay] = {}
+    for name in (n for n in ALL if n in needed):
+        ds = DATASETS[name]
+        parents = {fk.parent: done[fk.parent].parent_index() for fk in ds.parents}
+        done[name] = Replay(ds, replay(ds, raw[name], stored.get(name), parents).rows.checkpoint(eager=True), stored.get(name))
+    return done
+
+
 def load_feeds(raw: dict[str, DataFrame], stored: dict[str, DataFrame | None], lake: Lakehouse,
                datasets: tuple[str, ...] = ALL) -> dict[str, Replay]:
     """Load every version of the raw feeds onto the stored tables, into ``lake``.
 
-    Tagged rows are checkpointed once per dataset into the shared checkpoint
-    folder; rejects, counts and the rows to upsert are all read from that copy,
-    and items are judged against the checkpointed parents.  A file without valid
-    rows is quarantined and reported in ``lake.failed_files``; the others load.
+    Rejects, counts and the rows to upsert are all read from one judged copy of the
+    feeds.  A file without valid rows is quarantined and reported in
+    ``lake.failed_files``; the others load.
     """
-    needed = set(datasets) | ({"orders", "products"} if "order_items" in datasets else set())
-    done: dict[str, Replay] = {}
-    for name in ("products", "orders"):
-        if name in needed:
-            ds = DATASETS[name]
-            rows = replay(ds, raw[name], stored.get(name)).rows.checkpoint(eager=True)
-            done[name] = Replay(ds, rows, stored.get(name))
-    if "order_items" in needed:
-        parents = {"orders": done["orders"].parent_index(),
-                   "products": done["products"].parent_index()}
-        rows = replay(ORDER_ITEMS, raw["order_items"], None, parents).rows.checkpoint(eager=True)
-        done["order_items"] = Replay(ORDER_ITEMS, rows, None)
+    done = judge_feeds(raw, stored, datasets)
     for name in datasets:
         state = done[name]
         ds = state.dataset
@@ -506,7 +508,7 @@ def _second_pass(state: Replay, parents: dict[str, ParentIndex] | None) -> DataF
     return Replay(state.dataset, rows, state.curated).curated
 
 
-def _key_changes(name: str, key: str, cols: list[str], before: DataFrame, after: DataFrame) -> DataFrame:
+def changes_by_key(name: str, key: str, cols: list[str], before: DataFrame, after: DataFrame) -> DataFrame:
     b = before.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b"))
     a = after.select(F.col(key).alias("_k"), F.struct(*cols).alias("_a"))
     j = b.join(a, "_k", "full_outer")
@@ -527,5 +529,5 @@ def reload_converges(spark: SparkSession, folder: str) -> DataFrame:
     for n in ALL:
         state = r[n]
         after = _second_pass(state, parents if n == "order_items" else None)
-        out.append(_key_changes(n, state.dataset.key[0], state.dataset.columns, state.curated, after))
+        out.append(changes_by_key(n, state.dataset.key[0], state.dataset.columns, state.curated, after))
     return reduce(DataFrame.unionByName, out)
