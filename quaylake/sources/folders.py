@@ -66,3 +66,10 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
         files.mkdirs(target.getParent())
         files.delete(target, False)
         files.rename(source, target)
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that the calling job wrote itself and needs no more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
