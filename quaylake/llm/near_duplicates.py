@@ -3,7 +3,9 @@
 A text is the set of its distinct shingles of ``k`` words.  Equal sets form a
 class at once.  Each class has a MinHash signature; several independent trees
 split all classes by the value at chosen positions of it, and nodes that are
-still large split again by further positions.  The members of small nodes, and
+still large split again by further positions.  A large node splits by 1/0.8
+positions on average, so that a pair of similarity 0.8 meets again in one child on
+average, and the number of rows hardly grows with the levels.  The members of small nodes, and
 of nodes too alike to split, are compared by signature; what may be linked ends
 up in one candidate group.  Only there the full sets meet, each shipped once, and
 decide which links hold.
@@ -27,7 +29,7 @@ from quaylake.llm.tables import numbered, read_table, stored
 
 POSITIONS = 64  # values of a signature
 TREES = 12  # a pair of similarity 0.8 shares no root node with a chance of 0.2 ** 12
-BRANCHES = 2  # positions by which a large node splits
+EXTRA = 4  # every so many large nodes split by two positions, the others by one
 LEAF = 300  # members of a node that needs no split
 LEVELS = 4
 TASK_ROWS = 20_000  # signatures that a task compares: many small nodes, or a piece of a large one
@@ -81,14 +83,17 @@ def _branch(positions_of_root: bool):
                 chosen = np.tile(np.arange(TREES), (len(signature), 1))
             else:
                 node = batch.column("node").to_numpy().view(np.uint64)
-                chosen = np.stack([mix(node + np.uint64(i + 1)) % np.uint64(POSITIONS) for i in range(BRANCHES)], 1).astype(np.int64)
+                chosen = np.stack([mix(node + np.uint64(i + 1)) % np.uint64(POSITIONS) for i in range(2)], 1).astype(np.int64)
             value = np.take_along_axis(signature, chosen, 1)
             child = mix(mix(node[:, None] + chosen.astype(np.uint64)) ^ value)
             # Members of the node that splits, to tell whether splitting helps.
             parent = np.zeros(len(node), np.int64) if positions_of_root else batch.column("n").to_numpy()
+            used = np.ones(child.shape, bool)
+            if not positions_of_root:
+                used[:, 1] = mix(node) % np.uint64(EXTRA) == 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(child.ravel().view(np.int64)),
-                 *(pa.array(np.repeat(x, child.shape[1])) for x in (batch.column("id").to_numpy(), parent))], ["node", "id", "parent"])
+                [pa.array(child[used].view(np.int64)),
+                 *(pa.array(np.repeat(x, used.sum(axis=1))) for x in (batch.column("id").to_numpy(), parent))], ["node", "id", "parent"])
     return run
 
 
@@ -114,9 +119,8 @@ def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
 def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links a, b that connect all pairs whose signatures agree well enough.
 
-    ``classes`` has id and signature.  Nodes of unlimited size that no position
-    splits are dealt into pieces, anew in every tree, so that the groups found
-    in the pieces join up.
+    ``classes`` has id and signature.  A node that no position splits may have any
+    size: it is cut into pieces, and each task compares two of them.
     """
     leaves = None
     nodes = classes.select("id", "signature").mapInArrow(_branch(True), "node long, id long, parent long")
@@ -135,9 +139,12 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
         nodes = large.join(classes, "id").select("id", "node", "n", "signature").mapInArrow(
             _branch(False), "node long, id long, parent long")
     tasks = max(1, leaves.count() // TASK_ROWS)
-    piece = F.xxhash64("node", F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("n") / TASK_ROWS)))
-    task = F.when(F.col("n") <= TASK_ROWS, F.pmod(F.xxhash64("node"), F.lit(tasks))).otherwise(piece)
-    return (leaves.withColumn("task", task).join(classes.select("id", "signature"), "id")
+    pieces = F.ceil(F.col("n") / TASK_ROWS)
+    own = F.pmod(F.xxhash64("node", "id"), pieces)
+    task = F.when(F.col("n") <= TASK_ROWS, F.pmod(F.xxhash64("node"), F.lit(tasks))).otherwise(
+        F.xxhash64("node", F.least(own, "other"), F.greatest(own, "other")))
+    return (leaves.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).withColumn("task", task)
+            .join(classes.select("id", "signature"), "id")
             .groupBy("task").applyInPandas(_alike(similarity - SLACK), "a long, b long").distinct())
 
 
