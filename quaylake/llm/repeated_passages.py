@@ -296,8 +296,14 @@ def _sort_passages(buckets: int):
         key, low, high = _extremes(np.concatenate([np.zeros((3, 0), np.uint64), *(unpack(d, 3) for d in group["data"][~whole])], axis=1))
         held = low != high
         lengths = rows[3].astype(np.int64)
+        # Where an anchor has one passage, its strings stand nowhere else: they need no sorting.
+        of_anchor = np.diff(np.r_[_starts(rows[0]), len(lengths)])
+        alone = np.repeat(of_anchor == 1, of_anchor)
+        found = [np.stack([mix(key[held]), np.ones(held.sum(), np.uint64), low[held]]),
+                 np.stack([mix(rows[1, alone]), rows[3, alone] - np.uint64(LENGTH - 1), rows[2, alone]])]
+        texts = gathered(texts, (np.cumsum(lengths) - lengths)[~alone], lengths[~alone])
+        rows, lengths = rows[:, ~alone], lengths[~alone]
         ends, first = np.r_[0, np.cumsum(lengths)], 0
-        found = [np.stack([mix(key[held]), np.ones(held.sum(), np.uint64), low[held]])]
         anchors = np.r_[_starts(rows[0]), len(lengths)]
         while first < len(lengths):
             # As many whole anchors as fit, one at least.
