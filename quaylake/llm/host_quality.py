@@ -114,7 +114,7 @@ def judge_documents(measured: DataFrame, hosts: DataFrame, host: str = "source")
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    named = docs.select(F.struct(*docs.columns).alias("_row"), "text", "source")
+    named = docs.select(F.struct("*").alias("_row"), "text", "source")
     measured = stored(measure(named).drop("text"), "measured-documents")
     return judge_documents(measured, host_verdicts(measured)).filter("kept").select("_row.*")
 

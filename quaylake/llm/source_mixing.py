@@ -110,13 +110,14 @@ def mix_to_targets(sized: DataFrame, targets: DataFrame, seed: int = 7) -> DataF
     ``sized`` has doc_id, source and size (its words); ``targets`` has one row
     per source with source_size and target.  Returns doc_id, size, source_size,
     target and taken (copies times size), one row per input row.  A document
-    enters at most once more than its source's whole passes.  Empty documents
+    enters at most once more than its source's whole passes; which ones do depends on
+    doc_id, or on column ``drawn_by`` if there is one.  Empty documents
     take nothing; repeated rows are documents of their own.
     """
     numbered = targets.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
     sized = sized.alias("s").join(F.broadcast(numbered).alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         "doc_id", "size", "source_size", "target", "place",
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+        F.xxhash64(F.lit(seed), "drawn_by" if "drawn_by" in sized.columns else "doc_id").alias("draw"))
     cells = (sized.filter("size > 0").groupBy("place", "size")
              .agg(F.count("*").alias("n"), F.first("target").alias("target")))
     picks = cells.groupBy("place").applyInPandas(_fit_source, "place int, size long, n long, passes int, extra long")
@@ -139,9 +140,9 @@ def mix_to_targets(sized: DataFrame, targets: DataFrame, seed: int = 7) -> DataF
     return partly.select(*columns).unionByName(wholly.select(*columns))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size, the number of words of the text (NULL: 0)."""
-    return docs.select("doc_id", "source",
+def document_sizes(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, source, the columns in ``more``, and size: the number of words of the text (NULL: 0)."""
+    return docs.select("doc_id", "source", *more,
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
@@ -154,9 +155,14 @@ def mixed(sized: DataFrame) -> DataFrame:
 
 
 def mixed_copies(docs: DataFrame) -> DataFrame:
-    """The documents, each as often as the mix takes it, with columns as they were."""
+    """The documents, each as often as the mix takes it, with columns as they were.
+
+    NULL and empty texts are never taken.  The choice depends on ids and texts, not on
+    the order of the rows, so a rerun over other partitions takes the same documents.
+    """
     rows = numbered(docs)
-    sized = document_sizes(rows.select(F.col("row_id").alias("doc_id"), "row.source", "row.text"))
+    drawn_by = F.xxhash64(*[f"row.{c}" for c in ("doc_id", "text") if c in docs.columns]).alias("drawn_by")
+    sized = document_sizes(rows.select(F.col("row_id").alias("doc_id"), "row.source", "row.text", drawn_by), "drawn_by")
     taken = mixed(sized).filter("taken > 0").select(F.col("doc_id").alias("row_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies"))
     return (rows.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
