@@ -66,7 +66,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], n: int = 4, features: in
 
     Returns page_id, host, path, rule, verdict (allow or block) and score, the
     classifier's probability of a block (NULL where a rule decides).  At most
-    ``most_labelled`` rule-decided URLs train the classifier, taken by hash.
+    ``most_labelled`` distinct rule-decided URLs train the classifier, taken by hash.
     Where all examples have one verdict, that is the verdict of the rest; where
     there are none, the rest is allowed.
     """
@@ -77,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], n: int = 4, features: in
     hashing = HashingTF(numFeatures=features, inputCol="ngrams", outputCol="features", binary=True)
     ngrams = character_ngrams(F.col("host"), F.col("path"), n)
     labelled = stored(parts.filter("ruled is not null").select("host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
-                      .orderBy(F.xxhash64("host", "path")).limit(most_labelled), "url-examples")
+                      .distinct().orderBy(F.xxhash64("host", "path")).limit(most_labelled), "url-examples")
     balance = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < balance[1] < balance[0]:
         model = LogisticRegression(maxIter=30, regParam=1e-3).fit(hashing.transform(labelled.withColumn("ngrams", ngrams)))
