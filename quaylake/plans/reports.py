@@ -342,14 +342,14 @@ def approx_amount_quantiles_of(orders: DataFrame, accuracy: int = 10000) -> Data
 def heavy_products_of(raw_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of the item rows with a product id.
 
-    One scan: a partial hash aggregate per task, one shuffle of per-product
-    counts, and the row total as a scalar subquery over the same scan.
+    One scan: a partial hash aggregate per task and one shuffle of per-product
+    counts, whose sum is the row total.
     Counts are exact, so every reported ``est_rows`` meets any error bound.
     """
     rows = raw_items.filter(F.col("product_id").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    return (rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows"))
-            .filter(F.col("est_rows") >= F.lit(share) * total))
+    counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    return (counts.withColumn("_total", F.sum("est_rows").over(Window.partitionBy()))
+            .filter(F.col("est_rows") >= F.lit(share) * F.col("_total")).drop("_total"))
 
 
 def approx_distinct_shoppers_daily(spark: SparkSession, folder: str) -> DataFrame:

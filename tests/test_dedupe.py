@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quaylake.datasets import ORDERS
 from quaylake.operators.dedupe import flag_first, keep_first
 
 
@@ -18,13 +19,21 @@ def test_products_without_an_order_keep_the_first_by_content(spark):
     assert losers.count() == 4
 
 
-def test_latest_text_wins_and_null_text_loses(spark):
-    df = spark.createDataFrame(
-        [(1, "2025-02-01T10:00:00"), (1, "2025-02-01T11:00:00"), (2, None), (2, "2025-01-01T00:00:00"),
-         (3, "junk"), (3, "2025-03-01T00:00:00")], "id long, ts string")
-    kept, _ = keep_first(df, ["id"], [F.col("ts").desc_nulls_last()])
-    assert sorted((r.id, r.ts) for r in kept.collect()) == [
-        (1, "2025-02-01T11:00:00"), (2, "2025-01-01T00:00:00"), (3, "junk")]
+def test_order_winner_follows_text_order_then_the_other_columns(spark):
+    """Every order's winner is found again in plain Python from shuffled rows with many ties."""
+    rng = random.Random(11)
+    texts = [None, "", "2025-02-01T09:00:00", "2025-02-01T09:00:00Z", "pending"]
+    rows = [(rng.choice([None, 1, 2]), rng.randrange(12), rng.choice([None, 7, 8]), rng.choice(texts), rng.choice([None, 1.5, 2.5]), None)
+            for _ in range(200)]
+    kept, losers = keep_first(spark.createDataFrame(rows, ORDERS.raw_schema), ["order_id"], ORDERS.dedupe_order())
+
+    def place(row):
+        latest = [-ord(c) for c in row[3]] + [1] if row[3] is not None else [2]
+        return latest, [(row[i] is None, row[i] or 0) for i in (0, 2, 4)]
+
+    wanted = {key: min((r for r in rows if r[1] == key), key=place) for key in {r[1] for r in rows}}
+    assert {r.order_id: tuple(r) for r in kept.collect()} == wanted
+    assert losers.count() == len(rows) - len(wanted)
 
 
 def test_null_keys_form_one_group_and_copies_lose(spark):
