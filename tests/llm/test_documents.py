@@ -210,6 +210,54 @@ def test_license_notices(spark):
     assert [(r["row_id"], r["family"]) for r in found] == [(1, "MIT")]
 
 
+# Standard notices as source files carry them, wrapped and with comment marks.
+HEADERS = {
+    "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "LGPL": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "Apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+# Ordinary sentences with words that licences use too.
+NO_NOTICES = [
+    "The museum is free of charge on Mondays.", "Her fishing license expires in June.",
+    "The committee granted permission to use the hall for any purpose.", "You can copy the key at the shop around the corner.",
+    "The general public was not allowed to modify the terms of the sale.", "A new version of the song was released in May."]
+
+
+def test_license_headers_of_every_family(spark):
+    ordinary = [text(i, 12) + "." for i in range(80)]
+    rows = []
+    for i, header in enumerate(HEADERS.values()):
+        flat = " ".join(line.lstrip("#/* ") for line in header.split("\n"))
+        within = f"{text(100 + i, 70)} {flat} {text(200 + i, 90)}"
+        rows += [(3 * i + j, "\n".join([*ordinary[:9], notice, *ordinary[9:12]])) for j, notice in enumerate((header, flat, within))]
+    rows += [(100, "\n".join(ordinary)), (101, "\n".join(NO_NOTICES)), (102, None), (103, "")]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "row_id long, text string")).collect()
+    assert sorted((r["row_id"], r["family"]) for r in found) == [(i, list(HEADERS)[i // 3]) for i in range(3 * len(HEADERS))]
+    assert found and all("\x0b" not in r["text"] for r in found)
+
+
+def test_no_licenses_without_documents(spark):
+    assert license_scan.find_licenses(spark.createDataFrame([], "row_id long, text string")).isEmpty()
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 16))
