@@ -1,8 +1,8 @@
 """Allow or block web pages by their URL: host rules first, a classifier for the rest.
 
-URLs that a rule decides are labelled examples; a logistic regression over hashed
-character n-grams of host and path learns from a bounded number of them and
-decides the URLs that no rule fits.
+A logistic regression over hashed character n-grams of host and path decides the
+URLs that no rule fits.  It learns from a small table of labelled URLs, by default
+that of ``url_samples``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.llm.tables import read_table, stored
+from quaylake.llm.tables import read_table
+from quaylake.llm.url_samples import labelled_urls
 
 # Verdict of each rule; a rule is a host and the start of a path.
 EXAMPLE_RULES = {
@@ -60,35 +61,39 @@ def character_ngrams(host: Column, path: Column, n: int) -> Column:
     return F.concat(ngrams("host ", host), ngrams("path ", path))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], n: int = 4, features: int = 1 << 14,
-               most_labelled: int = 20_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, n: int = 4,
+               features: int = 1 << 14, most_labelled: int = 20_000) -> DataFrame:
     """Verdict on the url of every page.
 
     Returns page_id, host, path, rule, verdict (allow or block) and score, the
-    classifier's probability of a block (NULL where a rule decides).  At most
-    ``most_labelled`` distinct rule-decided URLs train the classifier, taken by hash.
-    Where all examples have one verdict, that is the verdict of the rest; where
-    there are none, the rest is allowed.
+    classifier's probability of a block (NULL where a rule decides).  ``labelled``
+    has url and label (1: block); at most ``most_labelled`` distinct ones train the
+    classifier, taken by hash.  Where all labels are the same, that is the verdict of
+    the rest; where there are none, the rest is allowed.  URLs without a host (NULL,
+    or no ``://``) say nothing and are allowed.  Repeated pages each have a row.
     """
-    verdicts = F.create_map(*[F.lit(x) for item in rules.items() for x in item])
-    parts = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-             .withColumn("rule", rule_for(F.col("host"), F.col("path"), list(rules))))
-    parts = stored(parts.withColumn("ruled", F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")])), "url-parts")
+    def parts(rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+
+    if labelled is None:
+        labelled = pages.sparkSession.createDataFrame(labelled_urls(), "url string, label int")
     hashing = HashingTF(numFeatures=features, inputCol="ngrams", outputCol="features", binary=True)
     ngrams = character_ngrams(F.col("host"), F.col("path"), n)
-    labelled = stored(parts.filter("ruled is not null").select("host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
-                      .distinct().orderBy(F.xxhash64("host", "path")).limit(most_labelled), "url-examples")
-    balance = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    if 0 < balance[1] < balance[0]:
-        model = LogisticRegression(maxIter=30, regParam=1e-3).fit(hashing.transform(labelled.withColumn("ngrams", ngrams)))
-        # The weights are scaled to the examples; the path's varying ids hardly count.
-        scored = model.transform(hashing.transform(parts.withColumn("ngrams", ngrams)))
+    examples = (parts(labelled, "label").withColumn("label", F.col("label").cast("double")).distinct()
+                .orderBy(F.xxhash64("host", "path"), "label").limit(most_labelled))
+    judged = parts(pages, "page_id").withColumn("rule", rule_for(F.col("host"), F.col("path"), list(rules)))
+    blocked, known = examples.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
+    if 0 < blocked < known:
+        model = LogisticRegression(maxIter=50, regParam=1e-3).fit(hashing.transform(examples.withColumn("ngrams", ngrams)))
+        judged = model.transform(hashing.transform(judged.withColumn("ngrams", ngrams)))
         score = vector_to_array("probability")[1]
     else:
-        scored, score = parts, F.lit(1.0 if balance[1] else 0.0)
-    return scored.select(
+        score = F.lit(1.0 if blocked else 0.0)
+    score = F.when(F.col("host") == "", 0.0).otherwise(score)
+    verdicts = F.create_map(*[F.lit(x) for item in rules.items() for x in item]) if rules else F.lit(None).cast("map<string,string>")
+    return judged.select(
         "page_id", "host", "path", "rule",
-        F.coalesce("ruled", F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce(verdicts[F.col("rule")], F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"),
         F.when(F.col("rule").isNull(), score).alias("score"))
 
 
