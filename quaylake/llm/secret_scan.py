@@ -10,6 +10,8 @@ They are two tables of character pairs; everything runs in SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,33 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-.
 SPAN = "struct<start:int,place:int,end:int,kind:string,value:string>"
 
 
+def in_blocks(items: Column, size: int = 256) -> Column:
+    """An array as an array of blocks."""
+    return F.transform(F.array(items), lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor((F.greatest(F.size(every), F.lit(1)) - 1) / size).cast("int")),
+        lambda i: F.slice(every, i * size + 1, F.lit(size))))[0]
+
+
+def running(items: Column, at: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` gives for each item of an array, one after the other.
+
+    ``step`` takes a running value, which begins with ``at``, and an item; it returns
+    the next running value and a result of type ``kind``.  Results are gathered in
+    blocks, so that long arrays are not copied once for each item.
+    """
+    def add(state: Column, item: Column) -> Column:
+        after, result = step(state["at"], item)
+        return F.struct(after.alias("at"), F.concat(state["done"], F.array(result)).alias("done"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("done"))
+        return F.aggregate(block, start, add, lambda s: F.struct(
+            s["at"].alias("at"), F.concat(state["done"], F.array(s["done"])).alias("done")))
+
+    start = F.struct(at.alias("at"), F.array().cast(f"array<array<{kind}>>").alias("done"))
+    return F.aggregate(in_blocks(items), start, add_block, lambda state: F.flatten(state["done"]))
+
+
 def matches(text: Column, kind: str, place: int, pattern: str, group: int, least: int) -> Column:
     """All leftmost, non-overlapping matches whose value is long enough, as spans.
 
@@ -39,30 +68,49 @@ def matches(text: Column, kind: str, place: int, pattern: str, group: int, least
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     pieces = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(whole, F.length).alias("length"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def add(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
+    def span(at: Column, piece: Column) -> tuple[Column, Column]:
+        begin = at + piece["gap"]
         end = begin + F.coalesce(piece["length"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"),
-                        piece["value"].alias("value"))
-        spans = F.when(F.length(piece["value"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"),
+                             piece["value"].alias("value"))
 
-    found = F.aggregate(pieces, start, add, lambda state: state["spans"])
+    found = F.filter(running(pieces, F.lit(0), span, SPAN), lambda s: F.length(s["value"]) >= least)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def untouched(others: Column, base: Column) -> Column:
+    """The spans of ``others`` that overlap none of ``base``: one pass looks back, one ahead."""
+    marked = f"struct<span:{SPAN},free:boolean>"
+
+    def mark(span: Column, free: Column) -> Column:
+        return F.struct(span.alias("span"), free.alias("free"))
+
+    def look_back(furthest: Column, span: Column) -> tuple[Column, Column]:
+        other = span["place"] == len(PATTERNS)
+        return F.when(other, furthest).otherwise(F.greatest(furthest, span["end"])), mark(span, other & (span["start"] >= furthest))
+
+    def look_ahead(nearest: Column, item: Column) -> tuple[Column, Column]:
+        span = item["span"]
+        return (F.when(span["place"] == len(PATTERNS), nearest).otherwise(F.least(nearest, span["start"])),
+                mark(span, item["free"] & (span["end"] <= nearest)))
+
+    back = running(F.sort_array(F.concat(base, others)), F.lit(0), look_back, marked)
+    ahead = running(F.reverse(back), F.lit(2**31 - 1), look_ahead, marked)
+    free = F.reverse(F.transform(F.filter(ahead, lambda m: m["free"]), lambda m: m["span"]))
+    return F.when((F.size(base) == 0) | (F.size(others) == 0), others).otherwise(free)
+
+
 def scan(rows: DataFrame) -> DataFrame:
     """The rows with base (spans of the patterns) and others (long strings that
     touch none of them) in place of their text."""
     text = F.coalesce("text", F.lit(""))
     base = [matches(text, kind, i, *rule) for i, (kind, rule) in enumerate(PATTERNS.items())]
     kept = [c for c in rows.columns if c != "text"]
-    found = rows.select(*kept, F.sort_array(F.concat(*base)).alias("base"),
-                        matches(text, RANDOM, len(PATTERNS), LONG_STRING, 0, 20).alias("others"))
-    free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    return found.withColumn("others", free)
+    found = F.transform(F.array(F.struct(F.sort_array(F.concat(*base)).alias("base"),
+                                         matches(text, RANDOM, len(PATTERNS), LONG_STRING, 0, 20).alias("others"))),
+                        lambda f: F.struct(f["base"].alias("base"), untouched(f["others"], f["base"]).alias("others")))[0]
+    return rows.select(*kept, found.alias("found")).select(*kept, "found.base", "found.others")
 
 
 def labelled_samples(scanned: DataFrame, most: int = 4_000) -> DataFrame:
@@ -134,14 +182,20 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     rows = numbered(docs)
     found = find_secrets(rows.select("row_id", F.col("row.text").alias("text"))).filter(F.size("spans") > 0)
     text = F.col("row.text")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
-    def cut(state: Column, span: Column) -> Column:
-        clear = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], clear, F.lit(mask)))
-        return F.struct(new.alias("text"), F.greatest(state["at"], span["end"]).alias("at"))
+    def clear(at: Column, span: Column) -> tuple[Column, Column]:
+        return F.greatest(at, span["end"]), F.struct(
+            at.alias("from"), F.greatest(at, span["start"]).alias("to"), (span["start"] >= at).alias("new"))
+
+    def cut(block: Column) -> Column:
+        """The clear text of a block of spans, each piece with a mask behind it."""
+        first = block[0]["from"]
+        part = F.substr(text, first + 1, F.element_at(block, -1)["to"] - first)
+        return F.transform(F.array(part), lambda p: F.array_join(F.transform(block, lambda c: F.when(
+            c["new"], F.concat(F.substr(p, c["from"] - first + 1, c["to"] - c["from"]), F.lit(mask))).otherwise("")), ""))[0]
 
-    masked = F.aggregate("spans", start, cut, lambda s: F.concat(s["text"], F.substr(text, s["at"] + 1)))
+    pieces = running(F.col("spans"), F.lit(0), clear, "struct<from:int,to:int,new:boolean>")
+    masked = F.concat(F.array_join(F.transform(in_blocks(pieces), cut), ""), F.substr(text, F.array_max("spans.end") + 1))
     joined = rows.join(found.select("row_id", "spans"), "row_id", "left").withColumn(
         "masked", F.when(F.col("spans").isNotNull(), masked).otherwise(text))
     new = {"text": F.col("masked")}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quaylake.llm import (bpe, host_quality, license_scan, near_duplicates, ngram_model, repeated_passages, secret_scan,
                           source_mixing, url_filter, vector_duplicates)
+from quaylake.llm.url_samples import labelled_urls
 
 # Made-up words and texts; odd rows are empty, NULL, repeated, or hold one long word.
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re") for b in ("ba", "do", "fi", "gu", "pe", "sa")]
@@ -165,6 +166,26 @@ def test_secrets(spark):
     assert masked[1] == "é [SECRET]' [SECRET]" and masked[3] is None and masked[4] == "plain words"
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up keys: 32 hexadecimal digits each, so many that quadratic work would take minutes.
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "é " + " ".join(keys)), (2, None)], "doc_id long, text string")
+    samples = spark.createDataFrame([("kQ7xZp2vRt9LmW4sYb8N", 1), ("ordinary_name_of_things", 0)], "value string, label int")
+    found = secret_scan.find_secrets(docs.select(F.col("doc_id").alias("row_id"), "text"), samples).filter("row_id = 1").first()
+    assert [(s["start"], s["end"], s["kind"]) for s in found["spans"]] == [(2 + 33 * i, 34 + 33 * i, "hex") for i in range(len(keys))]
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs, mask="*").collect()}
+    assert masked == {1: "é " + " ".join("*" * len(keys)), 2: None}
+
+
+def test_overlapping_secrets(spark):
+    # Made-up texts in which strings touch, hold or follow a pattern's match.
+    base, free = "0123456789abcdef" * 2, "A1b2C3d4E5f6G7h8I9j0K1l2"
+    texts = [f"{free} {base} {free}", f"XY{base}YX {free}", f"token={free} {free}", f"secret: {base}", free]
+    rows = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "row_id int, text string")).orderBy("row_id").collect()
+    others = [[(o["start"], o["end"]) for o in r["others"]] for r in rows]
+    assert others == [[(0, 24), (58, 82)], [(37, 61)], [(31, 55)], [], [(0, 24)]]
+
+
 def test_random_strings_stand_out(spark):
     # Made-up strings: random ones and joined words, half of them held out.
     rng = np.random.default_rng(8)
@@ -200,7 +221,22 @@ def test_url_rules(spark):
     assert found[0] == ("www.example.com", "/en/1", "www.example.com/en/", "allow")
     assert found[1] == ("a.example.com", "/en/2", "example.com/en/", "block")
     assert found[2][2:] == ("com/", "allow") and found[3][2:] == ("net/es/", "block")
-    assert found[4][:3] == ("c.net", "", None) and found[5][:3] == found[6][:3] == ("", "", None)
+    assert found[4] == ("c.net", "", None, "allow") and found[5] == found[6] == ("", "", None, "allow")
+
+
+def test_new_urls_are_told_apart(spark):
+    held_out = labelled_urls(500, seed=2)
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(held_out)], "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] == "block" for r in url_filter.judge_urls(pages, {}).collect()}
+    for label in (0, 1):
+        right = [found[i] == bool(label) for i, (_, kind) in enumerate(held_out) if kind == label]
+        assert sum(right) >= 0.95 * len(right)
+
+
+def test_one_repeated_url_does_not_fill_the_examples(spark):
+    labelled = spark.createDataFrame([("http://good.org/a", 0)] * 500 + [("http://casino.org/b", 1)], "url string, label int")
+    pages = spark.createDataFrame([(1, "http://casino.org/c")], "page_id long, url string")
+    assert url_filter.judge_urls(pages, {}, labelled, most_labelled=2).first()["verdict"] == "block"
 
 
 def test_license_notices(spark):
