@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quaylake.datasets import ORDERS
-from quaylake.operators.dedupe import flag_first, keep_first
+from quaylake.operators.dedupe import FIRST, flag_first, keep_first
 
 
 def test_products_without_an_order_keep_the_first_by_content(spark):
@@ -67,3 +67,11 @@ def test_salted_path_equals_plain_window(spark):
     counts = salted.groupBy("k").agg(F.count_if("_first").alias("n")).collect()
     assert all(r.n == 1 for r in counts)
     assert salted.count() == 3000
+
+
+def test_groups_are_counted_only_where_a_hash_is_frequent(spark):
+    rows = spark.range(2_000).selectExpr("if(id < 1500, 0, id) AS k", "id AS v")
+    flagged = flag_first(rows, ["k"], [F.col("v").desc()], hot_group_rows=500, bucket_rows=100)
+    assert "LeftSemi" in flagged._jdf.queryExecution().optimizedPlan().toString()
+    first = {r.k: r.v for r in flagged.filter(FIRST).collect()}
+    assert first == {0: 1499, **{i: i for i in range(1500, 2000)}}
