@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaylake.datasets import ORDERS
 from quaylake.operators.dedupe import FIRST, flag_first, keep_first
+from quaylake.operators.merge import latest_per_key
 
 
 def test_products_without_an_order_keep_the_first_by_content(spark):
@@ -75,3 +76,10 @@ def test_groups_are_counted_only_where_a_hash_is_frequent(spark):
     assert "LeftSemi" in flagged._jdf.queryExecution().optimizedPlan().toString()
     first = {r.k: r.v for r in flagged.filter(FIRST).collect()}
     assert first == {0: 1499, **{i: i for i in range(1500, 2000)}}
+
+
+def test_latest_row_is_settled_by_all_columns(spark):
+    rows = spark.createDataFrame([(1, 5, "b"), (1, 5, "c"), (1, 5, "a"), (1, 4, "z"), (None, 1, None)], "k int, at int, v string")
+    for order in ("v", "-ascii(v)"):
+        latest = latest_per_key(rows.coalesce(1).sortWithinPartitions(F.expr(order)), ["k"], ["at"])
+        assert {tuple(r) for r in latest.collect()} == {(1, 5, "c"), (None, 1, None)}
