@@ -1,11 +1,12 @@
 """Finding licence notices: a trained paragraph classifier, confirmed by templates.
 
-A logistic regression over hashed words and word pairs names the licence family
-of each paragraph, or none.  It learns from the templates below, cut in various
-ways and set among other words, and from a bounded number of paragraphs of the
-corpus.  A prediction counts above a probability that ordinary paragraphs held out
-from training do not reach; it names the family if the paragraph also holds most
-words of one of its templates, and an unknown licence if it holds some of them.
+A logistic regression names the licence family of each paragraph, or none.  It
+looks at telling words, those of the templates below that are no stop words, and at
+their pairs.  It learns from the templates, cut in various ways and set among other
+words, and from the telling words of all paragraphs of the corpus.  A prediction
+counts above a probability that hardly any ordinary paragraph held out from training
+reaches; it names the family if the paragraph also holds most words of one of its
+templates, and an unknown licence if it holds some of them.
 
 Notices are often wrapped over several lines, so a line that ends in the middle of
 a sentence is joined with the next one.  Long paragraphs are judged in overlapping
@@ -15,7 +16,7 @@ windows, so that a notice counts as much there as in a short one.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,6 +111,7 @@ UNKNOWN = "unknown"
 # A line that ends in the middle of a sentence, before another line with words.
 WRAPPED = r"([\p{L}\p{N},;()\"'/-])[ \t\r]*\n(?=[^\n]*[\p{L}\p{N}])"
 WINDOW = 80  # words judged at once; windows overlap by half
+RARELY = 1e-5  # share of ordinary windows that may look like an unknown licence
 
 
 def normal_words(text: Column) -> Column:
@@ -151,56 +153,61 @@ def windowed_words(text: Column) -> Column:
     return F.transform(F.array(normal_words(text)), windows)[0]
 
 
-def training_examples(ordinary: DataFrame) -> DataFrame:
-    """label and words: notices cut and set among other words, and ordinary paragraphs.
+def telling_words(templates: list[list[list[str]]]) -> list[str]:
+    """The words of the templates that are no stop words: without any of them, nothing is a notice."""
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    return sorted({w for family in templates for words in family for w in words} - stop)
 
-    ``ordinary`` has the words of a bounded number of paragraphs and a number
-    ``draw`` for each.
-    """
+
+def telling_paragraphs(docs: DataFrame, telling: list[str]) -> DataFrame:
+    """The paragraphs with a telling word, and the telling words of each of their windows, in order."""
+    windows = F.transform(windowed_words(F.col("text")), lambda words: F.filter(words, lambda w: w.isin(*telling)))
+    return paragraphs(docs).withColumn("windows", windows).filter(F.exists("windows", lambda w: F.size(w) > 0))
+
+
+def training_examples(ordinary: DataFrame, telling: list[str]) -> DataFrame:
+    """label and words: notices cut and set among other words, and ordinary text; telling words only."""
     spark = ordinary.sparkSession
     # Templates as they stand, and without up to two words at either end.
     cuts = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda c: F.slice(
         "words", (c % 3).cast("int") + 1, F.greatest(F.size("words") - (c % 3 + F.floor(c / 3)).cast("int"), F.lit(1))))
-    notices = template_table(spark).select("label", F.posexplode(cuts).alias("cut", "words"))
-    places = Window.orderBy("label", "cut", "words")
-    notices = notices.withColumn("place", F.row_number().over(places))
-    around = ordinary.select((F.row_number().over(Window.orderBy("draw")) - 1).alias("turn"), F.col("words").alias("others"))
-    turn = F.col("place") % max(ordinary.count(), 1)
-    amid = notices.withColumn("turn", turn).join(around, "turn").select("label", F.concat(
-        F.slice("others", 1, 20), "words", F.slice("others", 21, 40)).alias("words"))
-    plain = spark.createDataFrame([(0.0, t) for t in ORDINARY], "label double, text string").select(
-        "label", normal_words(F.col("text")).alias("words"))
-    return notices.select("label", "words").unionByName(amid).unionByName(plain).unionByName(
+    notices = template_table(spark).select("label", F.posexplode(cuts).alias("cut", "words")).select(
+        "label", "cut", F.filter("words", lambda w: w.isin(*telling)).alias("words")).filter(F.size("words") > 0)
+    plain = spark.createDataFrame([(i, t) for i, t in enumerate(ORDINARY)], "turn int, text string").select(
+        "turn", F.filter(normal_words(F.col("text")), lambda w: w.isin(*telling)).alias("others"))
+    turn = F.pmod(F.xxhash64("label", "cut", "words"), F.lit(len(ORDINARY))).cast("int")
+    amid = notices.withColumn("turn", turn).join(F.broadcast(plain), "turn").select("label", F.concat(
+        F.slice("others", 1, 2), "words", F.slice("others", 3, 4)).alias("words"))
+    return notices.select("label", "words").unionByName(amid).unionByName(
+        plain.select(F.lit(0.0).alias("label"), F.col("others").alias("words"))).unionByName(
         ordinary.select(F.lit(0.0).alias("label"), "words"))
 
 
-def train(docs: DataFrame, hashing: HashingTF, most_paragraphs: int = 4_000) -> tuple[LogisticRegressionModel, float, float]:
+def train(parts: DataFrame, hashing: HashingTF, templates: list[list[list[str]]]) -> tuple[LogisticRegressionModel, float, float]:
     """The classifier, and the probabilities from which a family and an unknown licence count.
 
-    No ordinary paragraph held out from training reaches the second.  The first is
-    lower, as templates confirm each family.
-
-    ``most_paragraphs`` distinct paragraphs, or windows of long ones, serve as ordinary text: half to learn
-    from and half to set the probability.  They are taken by hash from about as
-    many documents, themselves taken by hash.  Paragraphs that hold a
-    whole template are left out of both.
+    ``parts`` are the telling paragraphs of all documents.  Windows with the same telling
+    words are one example; half of these are learned from, and the other half sets the
+    probability that an unknown licence must exceed.  That for a family is lower, as
+    templates confirm it.  Windows that hold more than half of the telling words of a
+    template may be notices and are left out of both.
     """
-    share = min(1.0, most_paragraphs / max(docs.count(), 1))
-    some = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = (paragraphs(some).select(F.explode(windowed_words(F.col("text"))).alias("words")).distinct()
-              .withColumn("draw", F.xxhash64("words")).orderBy("draw").limit(most_paragraphs))
-    templates = [t for family in _template_words(docs.sparkSession) for t in family]
-    notice = F.exists(_nested(templates), lambda t: F.size(F.array_except(t, "words")) == 0)
-    sample = stored(sample.filter(~notice), "ordinary-paragraphs")
-    examples = stored(training_examples(sample.filter("draw % 2 = 0")).coalesce(4), "licence-examples")
-    # Ordinary text weighs at least as much as all notices, however few paragraphs there are.
+    telling = telling_words(templates)
+    known = [[w for w in dict.fromkeys(words) if w in telling] for family in templates for words in family]
+    notice = F.exists(_nested(known), lambda t: 2 * F.size(F.array_intersect(t, "words")) > F.size(t))
+    seen = stored(parts.select(F.explode("windows").alias("words")).groupBy("words").agg(F.count("*").alias("windows"))
+                  .filter((F.size("words") > 0) & ~notice), "ordinary-windows")
+    half = F.pmod(F.xxhash64("words"), F.lit(2))
+    examples = training_examples(seen.filter(half == 0), telling)
     n_notices, n_ordinary = examples.agg(F.count(F.when(F.col("label") > 0, 1)), F.count(F.when(F.col("label") == 0, 1))).first()
-    weight = F.when(F.col("label") == 0, max(n_notices / n_ordinary, 1.0)).otherwise(1.0)
+    # Ordinary text weighs three times as much as all notices, however much there is of it.
+    weight = F.when(F.col("label") == 0, 3 * n_notices / n_ordinary).otherwise(1.0)
     model = LogisticRegression(maxIter=40, regParam=3e-4, family="multinomial", weightCol="weight").fit(
         hashing.transform(examples.select("label", weight.alias("weight"), word_features(F.col("words")).alias("grams"))))
-    held_out = model.transform(hashing.transform(sample.filter("draw % 2 != 0").select(word_features(F.col("words")).alias("grams"))))
-    highest = held_out.agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
-    return model, min(max(highest or 0.0, 0.5), 0.9), max(highest or 0.0, 0.9)
+    held_out = model.transform(hashing.transform(seen.filter(half == 1).select("windows", word_features(F.col("words")).alias("grams"))))
+    reached = F.round(1 - vector_to_array("probability")[0], 4)
+    highest = held_out.agg(F.percentile(reached, 1 - RARELY, F.col("windows"))).first()[0] or 0.0
+    return model, min(max(highest, 0.5), 0.9), max(highest, 0.9)
 
 
 def find_licenses(docs: DataFrame, least_shared: float = 0.75, least_related: float = 0.35) -> DataFrame:
@@ -211,15 +218,17 @@ def find_licenses(docs: DataFrame, least_shared: float = 0.75, least_related: fl
     templates in the paragraph; with fewer, but ``least_related``, it is ``unknown``.
     NULL and blank texts have no paragraphs; repeated paragraphs each count.
     """
-    docs = docs.select("row_id", "text")
+    templates = _template_words(docs.sparkSession)
     hashing = HashingTF(numFeatures=1 << 14, inputCol="grams", outputCol="features", binary=True)
-    model, least, least_unknown = train(docs, hashing)
-    parts = paragraphs(docs).select("row_id", "place", "text", F.explode(windowed_words(F.col("text"))).alias("words"))
-    scored = model.transform(hashing.transform(parts.withColumn("grams", word_features(F.col("words")))))
+    parts = stored(telling_paragraphs(docs.select("row_id", "text"), telling_words(templates)), "telling-paragraphs")
+    model, least, least_unknown = train(parts, hashing, templates)
+    windows = parts.select("row_id", "place", "text", F.posexplode("windows").alias("window", "telling")).filter(F.size("telling") > 0)
+    scored = model.transform(hashing.transform(windows.withColumn("grams", word_features(F.col("telling")))))
     likely = (scored.withColumn("notice", 1 - vector_to_array("probability")[0]).filter(F.col("notice") >= least)
               .withColumn("best", F.array_max(F.transform(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)),
-                                                          lambda p, i: F.struct(p, i.alias("i"))))["i"]))
-    template = F.array(*[_nested(found) for found in _template_words(docs.sparkSession)])
+                                                          lambda p, i: F.struct(p, i.alias("i"))))["i"])
+              .withColumn("words", F.get(windowed_words(F.col("text")), F.col("window"))))
+    template = F.array(*[_nested(found) for found in templates])
     shared = F.array_max(F.transform(F.get(template, F.col("best")), lambda words: F.size(F.array_intersect(words, "words"))
                                      / F.size(F.array_distinct(words))))
     family = F.when(shared >= least_shared, F.get(F.array(*map(F.lit, TEMPLATES)), F.col("best")))

@@ -294,6 +294,14 @@ def test_no_licenses_without_documents(spark):
     assert license_scan.find_licenses(spark.createDataFrame([], "row_id long, text string")).isEmpty()
 
 
+def test_license_classifier_learns_from_all_documents(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(license_scan, "stored", lambda df, label: kept.setdefault(label, df.cache()))
+    docs = spark.range(5000).select(F.col("id").alias("row_id"), F.concat(F.lit("the software of house "), "id").alias("text"))
+    assert license_scan.find_licenses(docs).isEmpty()
+    assert kept["ordinary-windows"].agg(F.sum("windows")).first()[0] == 5000
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 16))
