@@ -205,7 +205,7 @@ def train(parts: DataFrame, hashing: HashingTF, templates: list[list[list[str]]]
     model = LogisticRegression(maxIter=40, regParam=3e-4, family="multinomial", weightCol="weight").fit(
         hashing.transform(examples.select("label", weight.alias("weight"), word_features(F.col("words")).alias("grams"))))
     held_out = model.transform(hashing.transform(seen.filter(half == 1).select("windows", word_features(F.col("words")).alias("grams"))))
-    reached = F.round(1 - vector_to_array("probability")[0], 4)
+    reached = F.ceil(10_000 * (1 - vector_to_array("probability")[0])) / 10_000
     highest = held_out.agg(F.percentile(reached, 1 - RARELY, F.col("windows"))).first()[0] or 0.0
     return model, min(max(highest, 0.5), 0.9), max(highest, 0.9)
 
@@ -215,7 +215,8 @@ def find_licenses(docs: DataFrame, least_shared: float = 0.75, least_related: fl
 
     ``docs`` has a unique row_id and text.  A paragraph that names several families
     has a row for each.  A family needs ``least_shared`` of the words of one of its
-    templates in the paragraph; with fewer, but ``least_related``, it is ``unknown``.
+    templates in the paragraph; with fewer, but ``least_related`` and several telling
+    words, it is ``unknown``.
     NULL and blank texts have no paragraphs; repeated paragraphs each count.
     """
     templates = _template_words(docs.sparkSession)
@@ -233,7 +234,8 @@ def find_licenses(docs: DataFrame, least_shared: float = 0.75, least_related: fl
                                      / F.size(F.array_distinct(words))))
     family = F.when(shared >= least_shared, F.get(F.array(*map(F.lit, TEMPLATES)), F.col("best")))
     named = (likely.withColumn("family", family)
-             .filter(F.col("family").isNotNull() | ((F.col("notice") > least_unknown) & (shared >= least_related))))
+             .filter(F.col("family").isNotNull() | ((F.col("notice") > least_unknown) & (shared >= least_related)
+                                                    & (F.size(F.array_distinct("telling")) > 1))))
     # Windows that cut a notice say less than the one that holds it whole.
     known = F.max("family").over(Window.partitionBy("row_id", "place"))
     return (named.withColumn("known", known).filter("family is not null or known is null").dropDuplicates(["row_id", "place", "family"])

@@ -297,9 +297,10 @@ def test_no_licenses_without_documents(spark):
 def test_license_classifier_learns_from_all_documents(spark, monkeypatch):
     kept = {}
     monkeypatch.setattr(license_scan, "stored", lambda df, label: kept.setdefault(label, df.cache()))
-    docs = spark.range(5000).select(F.col("id").alias("row_id"), F.concat(F.lit("the software of house "), "id").alias("text"))
+    docs = spark.range(5000).select(F.col("id").alias("row_id"), F.concat(
+        F.lit("the software of house "), "id", F.lit(".\nwir gehen mit dem Hund")).alias("text"))
     assert license_scan.find_licenses(docs).isEmpty()
-    assert kept["ordinary-windows"].agg(F.sum("windows")).first()[0] == 5000
+    assert kept["ordinary-windows"].agg(F.sum("windows")).first()[0] == 10_000
 
 
 def test_similar_vectors(spark):
