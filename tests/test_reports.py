@@ -6,8 +6,11 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from quaylake.datasets import ORDERS
 from quaylake.plans import reports
+from quaylake.session import prepare_session
 
 
 def orders(spark, rows):
@@ -83,3 +86,16 @@ def test_exact_sum_survives_amounts_too_large_for_fixed_point(spark):
     df = orders(spark, [(1, 1, 1, 10, 1e300), (2, 1, 1, 11, 1.0), (3, 1, 2, 10, 2.5)])
     got = {str(r.date): r.revenue for r in reports.daily_revenue_of(df).collect()}
     assert got == {"2025-01-01": 1e300, "2025-01-02": 2.5}
+
+
+def test_partitions_follow_the_data(spark):
+    """A session with few shuffle partitions still sorts a large table in many small tasks."""
+    prepare_session(spark)
+    rows = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        dealt = rows.repartition("id").sortWithinPartitions("id")
+        assert dealt.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
