@@ -299,8 +299,20 @@ def enriched_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return enriched_order_items_of(r.order_items.curated, r.orders.curated, r.products.curated)
 
 
+def items_with_department(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched items, replayed with only the columns that tell their day, department and reorders.
+
+    The other columns are left out before the loads are replayed, so they are not shuffled.
+    """
+    r = replays(spark, folder)
+    items = r.order_items.curated_columns("order_id", "product_id", "reordered", "date")
+    orders, products = r.orders.curated_columns(), r.products.curated_columns("department")
+    return (items.join(orders, "order_id", "left").join(products, "product_id", "left")
+            .select("date", "department", "reordered"))
+
+
 def department_daily_items(spark: SparkSession, folder: str) -> DataFrame:
-    return department_daily_items_of(enriched_order_items(spark, folder))
+    return department_daily_items_of(items_with_department(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,3 +148,13 @@ def test_bulk_load_reports_the_file_without_valid_rows_and_loads_the_others(spar
     assert "raw/orders/o4.csv" in {r.source_file for r in failed}
     assert all(r.valid_rows == 0 and r.raw_rows == r.rejected_rows for r in failed)
     assert lake.table(ORDERS).count() > 0
+
+
+def test_reports_shuffle_only_the_columns_they_name(spark):
+    raw, stored = feeds(spark)
+    items = replay_all(raw, stored).order_items
+    some = items.curated_columns("product_id", "date")
+    assert some.columns == ["id", "product_id", "date"]
+    assert sorted(some.collect()) == sorted(items.curated.select("id", "product_id", "date").collect())
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("max(" in line and "add_to_cart_order" in line for line in plan.splitlines())
