@@ -36,3 +36,17 @@ def test_signed_years_are_no_dates(spark):
     texts = spark.createDataFrame([("-2025-03-01",), ("+12025-03-01",), ("2025-03-01\n",)], "d string")
     stamp = F.concat("d", F.lit("T10:00:00"))
     assert texts.filter(parse_date(F.col("d")).isNotNull() | parse_timestamp(stamp).isNotNull()).isEmpty()
+
+
+def test_forecast_reads_its_items_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    items = spark.createDataFrame(spark.createDataFrame([("Dairy", "2025-01-06"), ("Dairy", "2025-01-07")], "department string, day string").rdd
+                                  .mapPartitions(counted), "department string, day string")
+    daily_items_forecast_of(items.select("department", F.to_date("day").alias("date"))).collect()
+    assert read.value == 2
