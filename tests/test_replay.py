@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaylake.datasets import ORDER_ITEMS, ORDERS, PRODUCTS
 from quaylake.plans.batch import load_batch
-from quaylake.plans.loads import load_feeds
+from quaylake.plans.loads import judge_feeds, load_feeds
 from quaylake.plans.replay import batch_id, replay_all
 from quaylake.sources.store import Lakehouse
 
@@ -158,3 +158,9 @@ def test_reports_shuffle_only_the_columns_they_name(spark):
     assert sorted(some.collect()) == sorted(items.curated.select("id", "product_id", "date").collect())
     plan = some._jdf.queryExecution().optimizedPlan().toString()
     assert not any("max(" in line and "add_to_cart_order" in line for line in plan.splitlines())
+
+
+def test_loads_read_a_parquet_copy_of_the_judged_rows(spark):
+    raw, stored = feeds(spark)
+    judged = judge_feeds(raw, stored)
+    assert all(judged[name].rows.inputFiles() for name in judged)

@@ -182,3 +182,11 @@ def test_presence_reports_a_missing_table_without_failing(spark, tmp_root):
     lake.replace(PRODUCTS, spark.createDataFrame([(1, 1, "A", "a")], PRODUCTS.raw_schema))
     got = {r.table_name: r.row_count for r in presence_of(lake).collect()}
     assert got == {"products": 1, "orders": None, "order_items": None}
+
+
+def test_a_refused_first_upsert_leaves_no_table_and_no_files(spark, tmp_root):
+    lake = Lakehouse(spark, tmp_root)
+    twice = spark.createDataFrame([(1, 1, "A", "a"), (1, 1, "A", "b")], PRODUCTS.raw_schema)
+    with pytest.raises(ValueError):
+        lake.upsert(PRODUCTS, twice)
+    assert not lake.exists(PRODUCTS) and not lake.lists.inside(f"{tmp_root}/tables/products")
