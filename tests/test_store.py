@@ -184,6 +184,16 @@ def test_presence_reports_a_missing_table_without_failing(spark, tmp_root):
     assert got == {"products": 1, "orders": None, "order_items": None}
 
 
+def test_a_long_history_of_lists_is_looked_through_once(spark, tmp_root):
+    lists = FolderLists(spark, tmp_root)
+    for number in range(1, 4):
+        lists.add("orders", number, {"": f"folder{number}"})
+    assert lists.newest("orders") == (3, {"": "folder3"})
+    lists.inside = None  # may not be needed again
+    FolderLists(spark, tmp_root).add("orders", 4, {"": "folder4"})
+    assert lists.newest("orders") == (4, {"": "folder4"})
+
+
 def test_a_refused_first_upsert_leaves_no_table_and_no_files(spark, tmp_root):
     lake = Lakehouse(spark, tmp_root)
     twice = spark.createDataFrame([(1, 1, "A", "a"), (1, 1, "A", "b")], PRODUCTS.raw_schema)
