@@ -10,6 +10,7 @@ from quaylake.datasets import ORDER_ITEMS, ORDERS, PRODUCTS
 from quaylake.plans.batch import load_batch
 from quaylake.plans.loads import judge_feeds, load_feeds
 from quaylake.plans.replay import batch_id, replay_all
+from quaylake.plans.upkeep import upsert_by_version
 from quaylake.sources.store import Lakehouse
 
 from builders import versions
@@ -164,3 +165,12 @@ def test_loads_read_a_parquet_copy_of_the_judged_rows(spark):
     raw, stored = feeds(spark)
     judged = judge_feeds(raw, stored)
     assert all(judged[name].rows.inputFiles() for name in judged)
+
+
+def test_tables_upserted_version_by_version_equal_the_replay(spark, tmp_root):
+    raw, stored = feeds(spark)
+    loaded = replay_all(raw, stored)
+    lake = Lakehouse(spark, tmp_root)
+    for ds in (PRODUCTS, ORDERS, ORDER_ITEMS):
+        upsert_by_version(lake, loaded[ds.name])
+        assert as_set(lake.table(ds)) == as_set(loaded[ds.name].curated)
